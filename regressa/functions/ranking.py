@@ -113,3 +113,27 @@ def kfold(df: DataFrame, id_col: str, k: int, seed: int = DEFAULT_SEED, out: str
     """Seeded k-fold labels; membership depends only on seed and id."""
     ranked, n = hash_rank(df, id_col, seed, "_r")
     return ranked.withColumn(out, fold_from_rank(F.col("_r"), n, k, extras_first)).drop("_r")
+
+
+def bucketed_running_sums(df: DataFrame, key_col: str, bucket_col: str, order_col: str, sum_cols):
+    """Inclusive running sums of ``sum_cols`` by ``order_col`` within each key.
+
+    ``bucket_col`` must be monotone in ``order_col`` within a key. Sums run inside
+    each (key, bucket) and add the totals of all earlier buckets of the key, which
+    form a small table of keys times buckets. Returns the frame with ``run_<col>``
+    columns and a per-key totals frame with ``tot_<col>``.
+    """
+    spark = df.sparkSession
+    per_bucket = df.groupBy(key_col, bucket_col).agg(*[F.sum(c).alias(c) for c in sum_cols]).toPandas()
+    per_bucket = per_bucket.sort_values([key_col, bucket_col])
+    for c in sum_cols:
+        per_bucket[f"off_{c}"] = per_bucket.groupby(key_col)[c].cumsum() - per_bucket[c]
+    totals = per_bucket.groupby(key_col)[list(sum_cols)].sum().reset_index()
+    totals.columns = [key_col] + [f"tot_{c}" for c in sum_cols]
+    offsets = spark.createDataFrame(per_bucket[[key_col, bucket_col] + [f"off_{c}" for c in sum_cols]])
+    w = (Window.partitionBy(key_col, bucket_col).orderBy(order_col)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = df.join(F.broadcast(offsets), [key_col, bucket_col])
+    for c in sum_cols:
+        out = out.withColumn(f"run_{c}", F.sum(c).over(w) + F.col(f"off_{c}"))
+    return out, spark.createDataFrame(totals)

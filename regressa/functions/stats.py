@@ -102,15 +102,16 @@ def corrected_skew(n: Column, skew_pop: Column) -> Column:
     )
 
 
-def kolmogorov_p(d, m) -> Column:
+def kolmogorov_p(d: float, m: float, terms: int = 100) -> float:
     """Asymptotic two-sided Kolmogorov-Smirnov p-value Q(sqrt(m) d), clipped to [0, 1].
 
-    Q(x) = 2 * sum_{k>=1} (-1)^(k-1) exp(-2 k^2 x^2); 100 terms are ample for any x
-    above 0.05, and small x gives 1.
+    Q(x) = 2 * sum_{k>=1} (-1)^(k-1) exp(-2 k^2 x^2). Evaluated once per feature on
+    the driver; below x = 0.05 the series is 1 to double precision.
     """
-    x = F.sqrt(_d(m)) * _d(d)
-    s = F.lit(0.0)
-    for k in range(1, 101):
-        s = s + ((-1.0) ** (k - 1)) * F.exp(x * x * (-2.0 * k * k))
-    q = F.when(x < 0.05, F.lit(1.0)).otherwise(s * 2.0)
-    return F.least(F.greatest(q, F.lit(0.0)), F.lit(1.0))
+    x = math.sqrt(m) * d
+    if x < 0.05:
+        return 1.0
+    s = 0.0
+    for k in range(1, terms + 1):
+        s += (-1.0) ** (k - 1) * math.exp(-2.0 * k * k * x * x)
+    return min(max(2.0 * s, 0.0), 1.0)
