@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regressa.functions.shipping import ship_by_value
+
 # Above this many columns the SQL aggregate grows quadratically; use batch products.
 NARROW_LIMIT = 24
 
@@ -187,3 +189,6 @@ def moments(df: DataFrame, names, group_col: str | None = None, valid=None):
     if group_col is None:
         return result.get(None, _empty(names))
     return result
+
+
+ship_by_value(__name__)

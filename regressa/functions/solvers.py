@@ -279,3 +279,25 @@ def elastic_net(m: Moments, xs, y, lam1: float, lam2: float, beta0=None, tol=1e-
 def enet_penalties(n: int, alpha: float, l1_ratio: float):
     """Per-row scaled (alpha, l1_ratio) to the raw penalties of the objective."""
     return 2.0 * n * alpha * l1_ratio, n * alpha * (1.0 - l1_ratio)
+
+
+def enet_grid(m: Moments, xs, y, lam1, lam2, tol=1e-10, max_sweeps=100000, beta0=None):
+    """Elastic-net coefficients (intercept first) for many raw penalty pairs on one moments set."""
+    xs = list(xs)
+    cxx, cxy, syy, mx, my = _split(m, xs, y)
+    b, conv, _ = coordinate_descent(cxx, cxy, lam1, lam2, syy, beta0=beta0, tol=tol, max_sweeps=max_sweeps)
+    out = np.empty((b.shape[1], len(xs) + 1))
+    out[:, 0] = my - mx @ b
+    out[:, 1:] = b.T
+    return out, conv
+
+
+def ridge_grid(m: Moments, xs, y, lams):
+    """Ridge coefficients (intercept first) for many lambdas from one eigendecomposition."""
+    path = ridge_path(m, xs, y, lams)
+    p = len(list(xs))
+    out = np.full((len(lams), p + 1), np.nan)
+    for k, r in enumerate(path):
+        if r["coef"] is not None:
+            out[k] = r["coef"]
+    return out

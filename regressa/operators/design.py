@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regressa.functions.shipping import ship_by_value
+
 from regressa.functions.moments import Moments
 from regressa.operators.preprocess import SurveyState, inverse_target
 
@@ -212,10 +214,7 @@ def score_many(frame: DataFrame, design: Design, models: np.ndarray, assign: dic
         cats.append(block)
     groups = sorted(assign)
     garr = np.array(groups, dtype=np.int64)
-    gindex = {g: i for i, g in enumerate(groups)}
-    mask_table = np.zeros((len(groups) + 1, K), dtype=bool)
-    for g, idx in assign.items():
-        mask_table[gindex[g], list(idx)] = True
+    model_lists = [np.array(sorted(set(int(i) for i in assign[g])), dtype=np.int64) for g in groups]
 
     def run(batches):
         acc = np.zeros((6, K))
@@ -225,28 +224,33 @@ def score_many(frame: DataFrame, design: Design, models: np.ndarray, assign: dic
             g, dense, codes, z, cost = _batch_arrays(batch, q, ncode)
             pos_g = np.searchsorted(garr, g)
             hit = (pos_g < len(garr)) & (garr[np.clip(pos_g, 0, max(len(garr) - 1, 0))] == g)
-            mask = mask_table[np.where(hit, pos_g, len(groups))]
-            if not mask.any():
-                continue
-            pred = b0[None, :] + dense @ bd
-            for i, block in enumerate(cats):
-                pos = codes[:, i]
-                ok = (pos >= 0) & (pos < block.shape[0])
-                pred += np.where(ok[:, None], block[np.clip(pos, 0, block.shape[0] - 1)], 0.0)
-            with np.errstate(over="ignore", invalid="ignore"):
-                spend = np.expm1(np.clip(np.nan_to_num(pred, nan=0.0), 0.0, 25.0))
-            spend[~np.isfinite(spend)] = 0.0
+            rows_g = np.where(hit, pos_g, len(groups))
             labelled = np.isfinite(cost)
-            m = mask & labelled[:, None]
-            e = np.where(m, cost[:, None] - spend, 0.0)
-            el = np.where(m, z[:, None] - pred, 0.0)
-            yc = np.where(labelled, cost - label_shift, 0.0)[:, None]
-            acc[0] += m.sum(axis=0)
-            acc[1] += np.abs(e).sum(axis=0)
-            acc[2] += (e * e).sum(axis=0)
-            acc[3] += (m * yc).sum(axis=0)
-            acc[4] += (m * yc * yc).sum(axis=0)
-            acc[5] += (el * el).sum(axis=0)
+            for gi in np.unique(rows_g):
+                if gi == len(groups):
+                    continue
+                sel = (rows_g == gi) & labelled
+                if not sel.any():
+                    continue
+                cols_k = model_lists[gi]
+                pred = b0[cols_k][None, :] + dense[sel] @ bd[:, cols_k]
+                for i, block in enumerate(cats):
+                    pos = codes[sel, i]
+                    ok = (pos >= 0) & (pos < block.shape[0])
+                    pred += np.where(ok[:, None], block[np.clip(pos, 0, block.shape[0] - 1)][:, cols_k], 0.0)
+                with np.errstate(over="ignore", invalid="ignore"):
+                    spend = np.expm1(np.clip(np.nan_to_num(pred, nan=0.0), 0.0, 25.0))
+                spend[~np.isfinite(spend)] = 0.0
+                y = cost[sel][:, None]
+                e = y - spend
+                el = z[sel][:, None] - pred
+                yc = y - label_shift
+                acc[0, cols_k] += sel.sum()
+                acc[1, cols_k] += np.abs(e).sum(axis=0)
+                acc[2, cols_k] += (e * e).sum(axis=0)
+                acc[3, cols_k] += yc.sum()
+                acc[4, cols_k] += (yc * yc).sum()
+                acc[5, cols_k] += (el * el).sum(axis=0)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(K, dtype=np.int64))] + [pa.array(acc[i]) for i in range(6)],
             names=["model", "n", "sae", "sse", "sy", "syy", "sse_log"])
@@ -268,3 +272,6 @@ def spending_metrics(row) -> dict:
     sse = float(row["sse"])
     return dict(n=int(n), mae=float(row["sae"]) / n, rmse=float(np.sqrt(sse / n)),
                 r2=0.0 if tss <= 0 else 1.0 - sse / tss)
+
+
+ship_by_value(__name__)
