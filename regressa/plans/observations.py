@@ -706,3 +706,49 @@ def _enet_many(m, xs, y, alphas, ratios, tol=1e-10):
         beta = b[:, k]
         out.append(np.concatenate([[m.mean[yi] - m.mean[xi] @ beta], beta]))
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Reference SQL for tests: plain SQL over views named after the tables.
+
+_USABLE_SQL = ("(SELECT * FROM design_points WHERE " + " AND ".join(
+    f"{c} IS NOT NULL AND NOT (lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan')) AND NOT isinf({c})" for c in VALUE_COLUMNS)
+    + " QUALIFY row_number() OVER (PARTITION BY obs_id) = 1)")
+
+_GRAM_TERMS = [("intercept", "1.0")] + [(c, c) for c in XS] + [(Y, Y)]
+GRAM_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS term_a, '{b}' AS term_b, sum({ea} * {eb}) AS value, count(*) AS n FROM {_USABLE_SQL}"
+    for a, ea in _GRAM_TERMS for b, eb in _GRAM_TERMS)
+
+NONFINITE_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count(*) FILTER (WHERE {c} IS NULL) AS n_null,
+    count(*) FILTER (WHERE lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan')) AS n_nan, count(*) FILTER (WHERE {c} = 'infinity'::DOUBLE) AS n_pos_inf,
+    count(*) FILTER (WHERE {c} = '-infinity'::DOUBLE) AS n_neg_inf, count(*) AS n_rows,
+    count(DISTINCT obs_id) AS n_distinct_ids, count(*) - count(DISTINCT obs_id) AS n_repeated,
+    (SELECT count(*) FROM {_USABLE_SQL}) AS n_valid FROM design_points""" for c in VALUE_COLUMNS)
+
+FOLD_AUDIT_SQL = """
+WITH obs AS (SELECT DISTINCT obs_id FROM design_points),
+per AS (SELECT obs_id, count(*) AS k FROM fold_plan GROUP BY obs_id),
+folds AS (SELECT DISTINCT fold FROM fold_plan),
+a AS (SELECT
+  (SELECT count(*) FROM obs LEFT JOIN per USING (obs_id) WHERE per.k IS NULL) AS n_missing,
+  (SELECT count(*) FROM obs JOIN per USING (obs_id) WHERE per.k >= 2) AS n_multi,
+  (SELECT count(*) FROM per WHERE obs_id NOT IN (SELECT obs_id FROM obs)) AS n_unknown,
+  (SELECT count(*) FROM folds) AS n_folds,
+  (SELECT count(*) FROM range(5) r(f) WHERE f NOT IN (SELECT fold FROM folds)) AS empty_folds,
+  (SELECT count(*) FROM folds WHERE fold < 0 OR fold >= 5) AS out_of_range)
+SELECT CAST(n_folds AS INTEGER) AS n_folds, CAST(empty_folds AS INTEGER) AS empty_folds, n_missing, n_multi, n_unknown,
+       n_folds = 5 AND out_of_range = 0 AND empty_folds = 0 AND n_missing = 0 AND n_multi = 0 AND n_unknown = 0 AS valid
+FROM a
+"""
+
+_OBS_HASH_SQL = "CAST(('0x' || substr(md5('42:' || CAST(obs_id AS VARCHAR)), 1, 15)) AS BIGINT)"
+
+KFOLD_ASSIGN_SQL = f"""
+WITH u AS (SELECT obs_id FROM {_USABLE_SQL}),
+r AS (SELECT obs_id, row_number() OVER (ORDER BY {_OBS_HASH_SQL}, obs_id) - 1 AS rk, count(*) OVER () AS n FROM u),
+s AS (SELECT obs_id, rk, n // 5 AS q, n % 5 AS rem FROM r)
+SELECT obs_id, CAST(CASE WHEN rk < (q + 1) * rem THEN rk // (q + 1) ELSE rem + (rk - (q + 1) * rem) // q END AS INTEGER)
+       AS fold FROM s
+"""

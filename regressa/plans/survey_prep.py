@@ -193,3 +193,68 @@ def sample_forms(forms: DataFrame, m: int = 1200, seed: int = DEFAULT_SEED) -> D
 
 def sample_rows(spark: SparkSession, data_dir: str, m: int = 1200, seed: int = DEFAULT_SEED) -> DataFrame:
     return sample_forms(train_forms(spark, data_dir).select(ID_COL), m, seed)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Reference SQL for tests: plain SQL over views named after the tables.
+
+_FORMS_SQL = "(SELECT * FROM tour_train WHERE total_cost IS NOT NULL QUALIFY row_number() OVER (PARTITION BY ID) = 1)"
+
+
+def _median_fill_sql(c):
+    return (f"coalesce((SELECT median({c}) FROM {_FORMS_SQL} WHERE {c} IS NOT NULL AND NOT (lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan'))), 0.0)")
+
+
+def _imputed_sql(c):
+    return f"CASE WHEN {c} IS NOT NULL AND NOT (lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan')) THEN {c} ELSE {_median_fill_sql(c)} END"
+
+
+IMPUTE_MEDIAN_SQL = (
+    "SELECT 'train' AS dataset, ID, " + ", ".join(f"{_imputed_sql(c)} AS {c}" for c in NUMERIC_FEATURES)
+    + f" FROM {_FORMS_SQL} UNION ALL SELECT 'test', ID, "
+    + ", ".join(f"{_imputed_sql(c)} AS {c}" for c in NUMERIC_FEATURES) + " FROM tour_test")
+
+LOG1P_FEATURES_SQL = (
+    "SELECT 'train' AS dataset, ID, " + ", ".join(f"ln(1 + greatest({_imputed_sql(c)}, 0)) AS {c}" for c in NUMERIC_FEATURES)
+    + f" FROM {_FORMS_SQL} UNION ALL SELECT 'test', ID, "
+    + ", ".join(f"ln(1 + greatest({_imputed_sql(c)}, 0)) AS {c}" for c in NUMERIC_FEATURES) + " FROM tour_test")
+
+TARGET_TRANSFORM_SQL = f"""
+SELECT ID, ln(1 + greatest(total_cost, 0)) AS log_cost,
+       exp(least(greatest(ln(1 + greatest(total_cost, 0)), 0), 25)) - 1 AS back FROM {_FORMS_SQL}
+"""
+
+DROP_INCOMPLETE_SQL = f"""
+WITH f AS (SELECT * FROM tour_train QUALIFY row_number() OVER (PARTITION BY ID) = 1),
+k AS (SELECT * FROM f WHERE {" AND ".join(f"{c} IS NOT NULL" + (f" AND NOT (lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan'))" if c in NUMERIC_FEATURES + [TARGET_COL] else "") for c in FEATURES + [TARGET_COL])})
+SELECT ID, (SELECT count(*) FROM k) / (SELECT count(*) FROM f) AS kept_share FROM k
+"""
+
+IMPUTE_CATEGORY_SQL = " UNION ALL ".join(
+    f"SELECT '{ds}' AS dataset, ID, '{c}' AS \"column\", coalesce({c}, 'Unknown') AS value FROM {src}"
+    for ds, src in (("train", _FORMS_SQL), ("test", "tour_test")) for c in CATEGORICAL_FEATURES)
+
+CATEGORY_VOCABULARY_SQL = f"""
+WITH v AS ({" UNION ALL ".join(f"SELECT '{c}' AS col, coalesce({c}, 'Unknown') AS level FROM {_FORMS_SQL}" for c in CATEGORICAL_FEATURES)}),
+g AS (SELECT col, level, count(*) AS n_forms FROM v GROUP BY col, level)
+SELECT col AS "column", level,
+       CAST(row_number() OVER (PARTITION BY col ORDER BY level) - 1 AS INTEGER) AS position,
+       row_number() OVER (PARTITION BY col ORDER BY level) = 1 AS dropped, n_forms FROM g
+"""
+
+LABEL_ENCODE_SQL = f"""
+WITH v AS ({" UNION ALL ".join(f"SELECT ID, '{c}' AS col, coalesce({c}, 'Unknown') AS level FROM {_FORMS_SQL}" for c in CATEGORICAL_FEATURES)}),
+p AS (SELECT col, level, row_number() OVER (PARTITION BY col ORDER BY level) - 1 AS code
+      FROM (SELECT DISTINCT col, level FROM v))
+SELECT v.ID, v.col || '_enc' AS feature, CAST(p.code AS INTEGER) AS code FROM v JOIN p USING (col, level)
+"""
+
+_HASH_SQL = "CAST(('0x' || substr(md5('42:' || ID), 1, 15)) AS BIGINT)"
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH f AS (SELECT ID FROM {_FORMS_SQL}),
+r AS (SELECT ID, row_number() OVER (ORDER BY {_HASH_SQL}, ID) - 1 AS rk FROM f)
+SELECT ID, CASE WHEN rk < floor(0.8 * (SELECT count(*) FROM f)) THEN 'dev' ELSE 'holdout' END AS split FROM r
+"""
+
+SAMPLE_ROWS_SQL = f"SELECT ID FROM {_FORMS_SQL} ORDER BY {_HASH_SQL}, ID LIMIT 1200"

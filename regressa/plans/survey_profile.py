@@ -16,7 +16,7 @@ from regressa.operators import profile
 from regressa.session import read_table
 from regressa.sources.survey import (
     CATEGORICAL_FEATURES, FEATURES, ID_COL, NUMERIC_FEATURES, PROFILE_COLUMNS, TARGET_COL,
-    read_raw, read_test, read_train, survey_schema, training_forms,
+    TRAIN_COLUMNS, read_raw, read_test, read_train, survey_schema, training_forms,
 )
 
 _NUMERIC = set(NUMERIC_FEATURES + [TARGET_COL])
@@ -200,3 +200,99 @@ def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append((name, d, a, b, status))
     return spark.createDataFrame(rows, "name string, in_dictionary boolean, in_train boolean, in_test boolean, "
                                        "status string")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Reference SQL for tests: plain SQL over views named after the tables.
+
+def nan_sql(c):
+    """NaN test that holds row by row (text form, independent of the NaN bit pattern)."""
+    return f"(lower(CAST({c} AS VARCHAR)) = 'nan' OR lower(CAST({c} AS VARCHAR)) = '-nan')"
+
+
+def _present_sql(c):
+    return f"({c} IS NOT NULL AND NOT {nan_sql(c)})"
+
+
+DUPLICATE_AUDIT_SQL = """
+SELECT 'train' AS dataset, (SELECT count(*) FROM tour_train) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM tour_train)) AS n_distinct,
+       (SELECT count(*) FROM tour_train) - (SELECT count(*) FROM (SELECT DISTINCT * FROM tour_train)) AS n_duplicates
+UNION ALL
+SELECT 'test', (SELECT count(*) FROM tour_test), (SELECT count(*) FROM (SELECT DISTINCT * FROM tour_test)),
+       (SELECT count(*) FROM tour_test) - (SELECT count(*) FROM (SELECT DISTINCT * FROM tour_test))
+"""
+
+_TRAIN_ALL = list(TRAIN_COLUMNS)
+
+
+def _missing_sql(table, dataset, cols):
+    parts = []
+    for c in cols:
+        miss = f"({c} IS NULL OR {nan_sql(c)})" if c in _NUMERIC else f"{c} IS NULL"
+        parts.append(f"SELECT '{dataset}' AS dataset, '{c}' AS \"column\", count(*) FILTER (WHERE {miss}) AS n_missing, "
+                     f"count(*) AS n_rows FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+MISSING_REPORT_SQL = f"""
+WITH c AS ({_missing_sql('tour_train', 'train', _TRAIN_ALL)} UNION ALL
+           {_missing_sql('tour_test', 'test', [x for x in _TRAIN_ALL if x != TARGET_COL])}),
+p AS (SELECT dataset, "column", n_missing, round(100.0 * n_missing / n_rows, 4) AS pct_missing FROM c WHERE n_missing > 0)
+SELECT dataset, "column", n_missing, pct_missing, pct_missing >= 5 AS high,
+       CAST(row_number() OVER (PARTITION BY dataset ORDER BY pct_missing DESC, "column") AS INTEGER) AS rank
+FROM p
+"""
+
+
+def _profile_sql(c):
+    v = f"CASE WHEN {_present_sql(c)} THEN {c} END"
+    return (f"SELECT '{c}' AS \"column\", n, mean, median, std, min, max, "
+            f"CASE WHEN n < 3 THEN NULL WHEN m2 = 0 THEN 0.0 ELSE sqrt(n * (n - 1)) / (n - 2) * m3 / pow(m2, 1.5) END AS skew, "
+            f"n_distinct FROM (SELECT count(v) AS n, avg(v) AS mean, median(v) AS median, stddev_samp(v) AS std, "
+            f"min(v) AS min, max(v) AS max, avg(pow(v - mu, 2)) AS m2, avg(pow(v - mu, 3)) AS m3, "
+            f"count(DISTINCT v) AS n_distinct FROM (SELECT {v} AS v, avg({v}) OVER () AS mu FROM tour_train))")
+
+
+NUMERIC_PROFILE_SQL = " UNION ALL ".join(_profile_sql(c) for c in PROFILE_COLUMNS)
+
+
+def _iqr_sql(c):
+    v = f"CASE WHEN {_present_sql(c)} THEN {c} END"
+    return (f"SELECT '{c}' AS \"column\", q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper, "
+            f"(SELECT count(*) FROM tour_train WHERE {_present_sql(c)} AND ({c} < q1 - 1.5 * (q3 - q1) "
+            f"OR {c} > q3 + 1.5 * (q3 - q1))) AS n_outliers, "
+            f"(SELECT count(*) FROM tour_train WHERE {_present_sql(c)} AND ({c} < q1 - 1.5 * (q3 - q1) "
+            f"OR {c} > q3 + 1.5 * (q3 - q1))) / (SELECT count(*) FROM tour_train) AS share "
+            f"FROM (SELECT quantile_cont({v}, 0.25) AS q1, quantile_cont({v}, 0.75) AS q3 FROM tour_train)")
+
+
+IQR_OUTLIERS_SQL = " UNION ALL ".join(_iqr_sql(c) for c in PROFILE_COLUMNS)
+
+
+def _z_sql(c):
+    v = f"CASE WHEN {_present_sql(c)} THEN {c} END"
+    return (f"SELECT '{c}' AS \"column\", m AS mean, s AS std, "
+            f"(SELECT count(*) FROM tour_train WHERE {_present_sql(c)} AND s > 0 AND abs(({c} - m) / s) > 3) AS n_outliers, "
+            f"(SELECT count(*) FROM tour_train WHERE {_present_sql(c)} AND s > 0 AND abs(({c} - m) / s) > 3) "
+            f"/ (SELECT count(*) FROM tour_train) AS share "
+            f"FROM (SELECT avg({v}) AS m, stddev_pop({v}) AS s FROM tour_train)")
+
+
+ZSCORE_OUTLIERS_SQL = " UNION ALL ".join(_z_sql(c) for c in PROFILE_COLUMNS)
+
+
+def _pair_sql(a, b):
+    both = f"{_present_sql(a)} AND {_present_sql(b)}"
+    return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) AS n, "
+            f"CASE WHEN count(*) < 2 OR var_pop({a}) = 0 OR var_pop({b}) = 0 THEN NULL "
+            f"ELSE covar_pop({a}, {b}) / sqrt(var_pop({a}) * var_pop({b})) END AS r FROM tour_train WHERE {both}")
+
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(_pair_sql(a, b) for a in PROFILE_COLUMNS for b in PROFILE_COLUMNS)
+
+TARGET_CORRELATION_SQL = f"""
+WITH t AS ({" UNION ALL ".join(_pair_sql(c, TARGET_COL) for c in NUMERIC_FEATURES)})
+SELECT col_a AS feature, n, r,
+       CAST(row_number() OVER (ORDER BY r IS NULL, abs(r) DESC, col_a) AS INTEGER) AS rank FROM t
+"""
