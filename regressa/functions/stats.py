@@ -54,11 +54,19 @@ def f_upper_p(f, d1, d2) -> Column:
 
 
 def normal_quantile(p) -> Column:
-    """Standard normal quantile, accurate in both tails."""
+    """Standard normal quantile, accurate in both tails.
+
+    Works on the lower tail q = min(p, 1 - p): a start from the inverse
+    complementary error function, then one Newton step on the normal tail
+    0.5 erfc(-x / sqrt 2), which brings far-tail values to full precision.
+    """
     p = _d(p)
-    lo = -math.sqrt(2.0) * _call(_ERF, "erfcInv", p * 2.0)
-    hi = math.sqrt(2.0) * _call(_ERF, "erfcInv", (F.lit(1.0) - p) * 2.0)
-    return F.when((p <= 0) | (p >= 1), F.lit(None).cast("double")).when(p <= 0.5, lo).otherwise(hi)
+    q = F.least(p, F.lit(1.0) - p)
+    x0 = -math.sqrt(2.0) * _call(_ERF, "erfcInv", q * 2.0)
+    tail = _call(_ERF, "erfc", -x0 / math.sqrt(2.0)) * 0.5
+    dens = F.exp(-x0 * x0 / 2.0) / math.sqrt(2.0 * math.pi)
+    x1 = x0 - (tail - q) / dens
+    return F.when((p <= 0) | (p >= 1), F.lit(None).cast("double")).when(p <= 0.5, x1).otherwise(-x1)
 
 
 def _t_upper(t: Column, dof: Column) -> Column:

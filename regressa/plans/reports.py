@@ -80,7 +80,7 @@ def survey_vif(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append((x, float("inf") if r2 >= 1 - 1e-12 else 1.0 / (1.0 - r2)))
     finite = [v for _, v in rows if np.isfinite(v)]
     mx = max(finite) if finite else float("nan")
-    return spark.createDataFrame([(x, v, v > 10, 5 < v <= 10, mx) for x, v in rows],
+    return spark.createDataFrame([(x, float(v), bool(v > 10), bool(5 < v <= 10), float(mx)) for x, v in rows],
                                  "term string, vif double, serious boolean, moderate boolean, max_vif double")
 
 
