@@ -200,13 +200,71 @@ def ridge_path(m: Moments, xs, y, lams):
     return out
 
 
-def coordinate_descent(g, c, lam1, lam2, syy=1.0, beta0=None, tol=1e-10, max_sweeps=100000):
+def _objective(h, c, lam1, b):
+    return float(b @ h @ b - 2.0 * c @ b + lam1 * np.abs(b).sum())
+
+
+def feature_sign(g, c, lam1, lam2, b0, live, slack, max_iter=500):
+    """Exact L1/L2-penalized least squares on cross-products by feature-sign search.
+
+    Minimizes b'(G + lam2 I)b - 2c'b + lam1 |b|_1 (Lee, Battle, Raina and Ng, 2007).
+    On the current support with fixed signs the minimizer is a linear solve; a line
+    search to the first sign change keeps the objective decreasing, and the
+    coordinate that violates optimality most joins the support. Returns None if the
+    search does not finish, so the caller keeps iterating by coordinate descent.
+    """
+    p = len(c)
+    h = g + lam2 * np.eye(p)
+    b = np.where(live, b0, 0.0).astype(float)
+    theta = np.sign(b)
+    for _ in range(max_iter):
+        grad = c - h @ b
+        zero = (b == 0.0) & live
+        viol = np.where(zero, np.abs(grad) - lam1 / 2.0, -np.inf)
+        nonzero = b != 0.0
+        ok_active = np.all(np.abs(grad[nonzero] - lam1 / 2.0 * np.sign(b[nonzero])) <= slack) if nonzero.any() else True
+        if ok_active and (not zero.any() or viol.max() <= slack):
+            return b
+        if ok_active:
+            j = int(np.argmax(viol))
+            theta[j] = np.sign(grad[j])
+        support = np.flatnonzero(theta != 0.0)
+        try:
+            x = np.linalg.solve(h[np.ix_(support, support)], c[support] - lam1 / 2.0 * theta[support])
+        except np.linalg.LinAlgError:
+            return None
+        old = b[support]
+        cand = np.zeros(p)
+        cand[support] = x
+        if np.all(np.sign(x) == theta[support]):
+            b = cand
+        else:
+            best, best_f = cand, np.inf
+            steps = [1.0]
+            cross = (old != 0) & (np.sign(x) != np.sign(old))
+            with np.errstate(divide="ignore", invalid="ignore"):
+                ts = old[cross] / (old[cross] - x[cross])
+            steps += [float(t) for t in ts if 0 < t < 1]
+            for t in steps:
+                trial = np.zeros(p)
+                trial[support] = old + t * (x - old)
+                trial[np.abs(trial) < 1e-15 * max(np.abs(trial).max(), 1.0)] = 0.0
+                f = _objective(h, c, lam1, trial)
+                if f < best_f:
+                    best, best_f = trial, f
+            b = best
+        theta = np.sign(b)
+    return None
+
+
+def coordinate_descent(g, c, lam1, lam2, syy=1.0, beta0=None, tol=1e-10, max_sweeps=20000, polish_every=3):
     """Coordinate descent with covariance updates for many penalties at once.
 
     Minimizes (y - Xb)'(y - Xb) + lam1 * |b|_1 + lam2 * |b|^2 on centred data given
     g = X'X and c = X'y, for every column k of lam1 and lam2. Returns (B, converged,
     sweeps) with B of shape (p, K). Sweeps alternate between all coordinates and the
-    active set, as in glmnet.
+    active set, as in glmnet; every few sweeps each candidate's support is solved
+    exactly and, when signs and optimality conditions verify, that candidate is done.
     """
     g = np.asarray(g, dtype=float)
     c = np.asarray(c, dtype=float)
@@ -215,43 +273,60 @@ def coordinate_descent(g, c, lam1, lam2, syy=1.0, beta0=None, tol=1e-10, max_swe
     p, k = g.shape[0], max(len(lam1), len(lam2))
     lam1 = np.broadcast_to(lam1, (k,)).copy()
     lam2 = np.broadcast_to(lam2, (k,)).copy()
-    b = np.zeros((p, k)) if beta0 is None else np.array(beta0, dtype=float).reshape(p, k).copy()
+    result = np.zeros((p, k)) if beta0 is None else np.array(beta0, dtype=float).reshape(p, k).copy()
     diag = np.diag(g).copy()
     live = diag > 0
-    b[~live] = 0.0
-    half = lam1 / 2.0
+    result[~live] = 0.0
     scale = np.sqrt(np.where(live, diag, 0.0))
     limit = tol * max(np.sqrt(max(syy, 0.0)), 1e-300)
+    slack = 1e-9 * max(np.sqrt(max(syy, 0.0)) * np.sqrt(max(diag.max(initial=0.0), 0.0)), 1e-300)
+    open_k = np.arange(k)
+    done = np.zeros(k, dtype=bool)
     sweeps = 0
+    all_idx = np.flatnonzero(live)
 
-    def sweep(idx):
+    def sweep(b, half, l2, idx):
         worst = 0.0
         for j in idx:
             bj = b[j]
             rho = c[j] - g[j] @ b + diag[j] * bj
-            new = np.sign(rho) * np.maximum(np.abs(rho) - half, 0.0) / (diag[j] + lam2)
-            d = np.max(np.abs(new - bj)) * scale[j]
+            new = np.sign(rho) * np.maximum(np.abs(rho) - half, 0.0) / (diag[j] + l2)
+            d = np.abs(new - bj).max() * scale[j]
             if d > 0:
                 b[j] = new
                 if d > worst:
                     worst = d
         return worst
 
-    all_idx = np.flatnonzero(live)
-    converged = False
-    while sweeps < max_sweeps:
-        worst = sweep(all_idx)
-        sweeps += 1
-        if worst <= limit:
-            converged = True
-            break
-        active = np.flatnonzero(np.any(b != 0.0, axis=1))
-        while sweeps < max_sweeps:
-            w = sweep(active)
+    while sweeps < max_sweeps and len(open_k):
+        b = result[:, open_k]
+        half, l2 = lam1[open_k] / 2.0, lam2[open_k]
+        worst = 0.0
+        for _ in range(polish_every):
+            worst = sweep(b, half, l2, all_idx)
             sweeps += 1
-            if w <= limit:
+            if worst <= limit:
                 break
-    return b, converged, sweeps
+            active = np.flatnonzero(np.any(b != 0.0, axis=1))
+            for _ in range(polish_every):
+                w = sweep(b, half, l2, active)
+                sweeps += 1
+                if w <= limit:
+                    break
+        result[:, open_k] = b
+        if worst <= limit:
+            done[open_k] = True
+            break
+        still = []
+        for pos, kk in enumerate(open_k):
+            exact = feature_sign(g, c, lam1[kk], lam2[kk], result[:, kk], live, slack)
+            if exact is None:
+                still.append(kk)
+            else:
+                result[:, kk] = exact
+                done[kk] = True
+        open_k = np.array(still, dtype=int)
+    return result, bool(done.all()), sweeps
 
 
 def elastic_net(m: Moments, xs, y, lam1: float, lam2: float, beta0=None, tol=1e-12,
