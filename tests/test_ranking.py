@@ -57,3 +57,16 @@ def test_sample_is_seeded_top_k(spark):
     b = set(sample_forms(_ids(spark, 5000, 9), 100).toPandas().ID)
     assert a == b and len(a) == 100
     assert len(sample_forms(_ids(spark, 50, 2), 100).toPandas()) == 50
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_global_ranks_use_no_single_partition_window(spark):
+    ranked, _ = hash_rank(_ids(spark, 1000, 4), "ID")
+    plan = _plan(ranked)
+    assert "Window" in plan and "SinglePartition" not in plan
+    pdf = pd.DataFrame({"k": np.arange(1000), "v": np.random.default_rng(1).standard_normal(1000)})
+    ranked, _ = value_rank(spark.createDataFrame(pdf), "v", "k")
+    assert "SinglePartition" not in _plan(ranked)
