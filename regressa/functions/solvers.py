@@ -257,7 +257,7 @@ def feature_sign(g, c, lam1, lam2, b0, live, slack, max_iter=500):
     return None
 
 
-def coordinate_descent(g, c, lam1, lam2, syy=1.0, beta0=None, tol=1e-10, max_sweeps=20000, polish_every=3):
+def coordinate_descent(g, c, lam1, lam2, syy=1.0, beta0=None, tol=1e-10, max_sweeps=20000, polish_every=None):
     """Coordinate descent with covariance updates for many penalties at once.
 
     Minimizes (y - Xb)'(y - Xb) + lam1 * |b|_1 + lam2 * |b|^2 on centred data given
@@ -271,6 +271,9 @@ def coordinate_descent(g, c, lam1, lam2, syy=1.0, beta0=None, tol=1e-10, max_swe
     lam1 = np.atleast_1d(np.asarray(lam1, dtype=float))
     lam2 = np.atleast_1d(np.asarray(lam2, dtype=float))
     p, k = g.shape[0], max(len(lam1), len(lam2))
+    if polish_every is None:
+        # Narrow problems converge in few cheap sweeps; wide ones profit from early exact polishing.
+        polish_every = 3 if p > 50 else 20
     lam1 = np.broadcast_to(lam1, (k,)).copy()
     lam2 = np.broadcast_to(lam2, (k,)).copy()
     result = np.zeros((p, k)) if beta0 is None else np.array(beta0, dtype=float).reshape(p, k).copy()

@@ -178,12 +178,19 @@ def approx_numeric_profile(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 
 def approx_distinct_levels(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of the levels per categorical column, to size one-hot designs."""
+    """HyperLogLog estimate of the levels per categorical column, to size one-hot designs.
+
+    The columns are unpivoted so that each column's sketch is one grouped aggregate
+    (partially aggregated on the map side) instead of seventeen wide sketches in one buffer.
+    """
     forms = training_forms(read_train(spark, data_dir))
-    aggs = [F.approx_count_distinct(F.coalesce(F.col(c), F.lit("Unknown")), rsd).alias(c)
-            for c in CATEGORICAL_FEATURES]
-    r = forms.agg(*aggs).first()
-    return spark.createDataFrame([(c, int(r[c]), int(r[c]) - 1) for c in CATEGORICAL_FEATURES],
+    arr = F.array(*[F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c), F.lit("Unknown")).alias("level"))
+                    for c in CATEGORICAL_FEATURES])
+    est = (forms.select(F.explode(arr).alias("t"))
+           .groupBy(F.col("t.column").alias("column"))
+           .agg(F.approx_count_distinct("t.level", rsd).alias("n")).collect())
+    got = {r["column"]: int(r["n"]) for r in est}
+    return spark.createDataFrame([(c, got.get(c, 0), got.get(c, 0) - 1) for c in CATEGORICAL_FEATURES],
                                  "column string, n_levels bigint, n_dummies bigint")
 
 

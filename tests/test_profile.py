@@ -78,3 +78,13 @@ def test_ks_matches_brute_force(spark):
     assert np.isclose(exact.d.iloc[0], d, atol=1e-12) and exact.n1.iloc[0] == 700
     approx = profile.ks_shift(s1, s2, ["x"], approx=True)
     assert abs(approx.d.iloc[0] - d) <= 0.005
+
+
+def test_approx_distinct_levels_within_five_percent(spark, sf001):
+    raw = pd.read_parquet(f"{sf001}/tour_train.parquet")
+    forms = raw[raw.total_cost.notna()].drop_duplicates("ID")
+    got = survey_profile.approx_distinct_levels(spark, sf001).toPandas().set_index("column")
+    for c in got.index:
+        exact = forms[c].fillna("Unknown").nunique()
+        assert abs(got.loc[c, "n_levels"] - exact) <= 0.05 * exact
+        assert got.loc[c, "n_dummies"] == got.loc[c, "n_levels"] - 1
