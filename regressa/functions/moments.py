@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from regressa.functions.shipping import ship_by_value
 
 # Above this many columns the SQL aggregate grows quadratically; use batch products.
-NARROW_LIMIT = 24
+NARROW_LIMIT = 12
 
 
 @dataclass
