@@ -52,8 +52,9 @@ def _fit_all(spark, data_dir):
 
 
 def _grid(spark, data_dir, model: str):
-    g = read_table(spark, data_dir, "tuning_grid").filter(F.col("model") == model)
-    return g.orderBy("candidate_id").collect()
+    from regressa.plans.survey_models import grid
+
+    return grid(spark, data_dir, model)
 
 
 def _frame(spark, rows, schema) -> DataFrame:

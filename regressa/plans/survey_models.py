@@ -29,9 +29,18 @@ from regressa.sources.survey import CATEGORICAL_FEATURES, ID_COL, NUMERIC_FEATUR
 NONZERO = solvers.NONZERO_TOL
 
 
+# Parameters each model's candidates must carry; rows lacking one cannot be fitted and are left out.
+REQUIRED = {"ridge": ["alpha"], "lasso": ["alpha"], "elastic_net": ["alpha", "l1_ratio"],
+            "polynomial": ["alpha", "l1_ratio"], "script_elastic_net": ["alpha", "l1_ratio"],
+            "kernel_ridge": ["alpha", "gamma"]}
+
+
 def grid(spark, data_dir, model):
-    rows = read_table(spark, data_dir, "tuning_grid").filter(F.col("model") == model).orderBy("candidate_id").collect()
-    return [r.asDict() for r in rows]
+    """Candidates of one model in grid order, keeping those whose parameters are usable."""
+    df = read_table(spark, data_dir, "tuning_grid").filter(F.col("model") == model)
+    for c in REQUIRED.get(model, ["alpha"]):
+        df = df.filter(F.col(c).isNotNull() & ~F.isnan(F.col(c)) & (F.col(c) >= 0))
+    return [r.asDict() for r in df.orderBy("candidate_id").collect()]
 
 
 def _fitted_design(spark, data_dir, degree=1):
