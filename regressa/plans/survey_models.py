@@ -23,8 +23,8 @@ from regressa.operators.design import Design, design_moments, merge_all, score_m
 from regressa.operators.preprocess import encode, fit_state, inverse_target, present
 from regressa.operators.validation import squared_error_from_moments, summarize
 from regressa.plans.survey_prep import split_forms, train_forms
-from regressa.session import read_table
-from regressa.sources.survey import CATEGORICAL_FEATURES, ID_COL, NUMERIC_FEATURES, read_test
+from regressa.session import read_table, shared_dir
+from regressa.sources.survey import CATEGORICAL_FEATURES, FEATURES, ID_COL, NUMERIC_FEATURES, TARGET_COL, read_test
 
 NONZERO = solvers.NONZERO_TOL
 
@@ -44,7 +44,10 @@ def grid(spark, data_dir, model):
 
 
 def _fitted_design(spark, data_dir, degree=1):
-    forms = train_forms(spark, data_dir)
+    shared_dir(spark)
+    # State fitting, moments and scoring all start from the distinct labelled forms:
+    # de-duplicate once, keep only the model's columns, and cut the lineage there.
+    forms = train_forms(spark, data_dir).select(ID_COL, *FEATURES, TARGET_COL).checkpoint()
     state = fit_state(forms)
     design = Design(state, degree)
     frame = design.frame(encode(forms, state), keep=(ID_COL,))
