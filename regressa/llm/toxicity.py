@@ -35,14 +35,14 @@ WIDTH = 24
 RUN = 4
 KNOWN_WORDS = 400_000
 PUNCTUATION = ".,;:!?\"'()[]{}|"
-SPELLED = re.compile(r"(?<!\S)\S(?: \S(?!\S)){3,}")
+SPELLED = re.compile(r"(?<!\w)\w(?:[^\w\n]\w(?!\w)){3,}")
 
 
 def document_words(text: str) -> set[str]:
-    """Lower-case words of a whole text, and words spelled out with blanks between their letters."""
+    """Lower-case words of a whole text, and words spelled out with blanks or marks between all letters."""
     text = text.lower()
     words = set(text.split())
-    words.update(w for m in SPELLED.finditer(text) if len(set(w := m[0].replace(" ", ""))) > 2)
+    words.update(w for m in SPELLED.finditer(text) if len(set(w := m[0][::2])) > 2)
     return words
 
 
