@@ -1,7 +1,8 @@
 """How order revenue depends on order size and discount.
 
-One observation per order that has line items: line count, mean discount and
-revenue (summed in exact decimals). Least squares of log1p(revenue) on
+One observation per order that has line items: line count, mean of the known
+discounts and revenue (summed in exact decimals). Orders without a known discount
+or revenue are left out. Least squares of log1p(revenue) on
 log1p(line count) and mean discount, with standard errors and t statistics.
 """
 
@@ -22,11 +23,12 @@ TERMS = ["intercept", "log1p_n_lines", "avg_disc"]
 ORDER_OBSERVATIONS_SQL = """
 SELECT o.o_orderkey AS id,
        CAST(COUNT(*) AS DOUBLE) AS n_lines,
-       CAST(SUM(CAST(l.l_discount AS DECIMAL(4,2))) AS DOUBLE) / COUNT(*) AS avg_disc,
+       CAST(SUM(CAST(l.l_discount AS DECIMAL(4,2))) AS DOUBLE) / COUNT(l.l_discount) AS avg_disc,
        CAST(SUM(CAST(l.l_extendedprice AS DECIMAL(12,2)) * (1 - CAST(l.l_discount AS DECIMAL(4,2)))) AS DOUBLE)
          AS revenue
 FROM orders o JOIN lineitem l ON l.l_orderkey = o.o_orderkey
 GROUP BY o.o_orderkey
+HAVING avg_disc IS NOT NULL AND revenue IS NOT NULL
 """
 
 
@@ -40,8 +42,8 @@ def order_observations(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     disc = F.col("l_discount").cast("decimal(4,2)")
     per_order = lineitem.groupBy(F.col("l_orderkey").alias("id")).agg(
         F.count(F.lit(1)).cast("double").alias("n_lines"),
-        (F.sum(disc).cast("double") / F.count(F.lit(1))).alias("avg_disc"),
-        F.sum(price * (F.lit(1) - disc)).cast("double").alias("revenue"))
+        (F.sum(disc).cast("double") / F.count(disc)).alias("avg_disc"),
+        F.sum(price * (F.lit(1) - disc)).cast("double").alias("revenue")).dropna(subset=["avg_disc", "revenue"])
     keys = orders.select(F.col("o_orderkey").alias("id"))
     return per_order.join(keys, "id", "left_semi")
 

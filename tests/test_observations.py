@@ -128,3 +128,14 @@ def test_order_revenue_regression(spark, sf001, duck):
     assert len(obs) == 14743
     assert np.allclose(got.coefficient, beta, rtol=1e-9)
     assert np.allclose(got.coefficient, [9.770177, 1.489283, -0.881065], atol=1e-6)
+
+
+def test_order_revenue_leaves_out_unknown_values(spark, odd):
+    lines = pd.read_parquet(f"{odd}/lineitem.parquet")
+    orders = pd.read_parquet(f"{odd}/orders.parquet")
+    lines = lines[lines.l_orderkey.isin(orders.o_orderkey)].astype({"l_discount": float, "l_extendedprice": float})
+    lines["revenue"] = lines.l_extendedprice * (1 - lines.l_discount)
+    obs = lines.groupby("l_orderkey").agg(n=("l_orderkey", "size"), disc=("l_discount", "mean"), revenue=("revenue", lambda v: v.sum(min_count=1))).dropna()
+    x = np.column_stack([np.ones(len(obs)), np.log1p(obs.n), obs.disc])
+    beta = np.linalg.lstsq(x, np.log1p(obs.revenue), rcond=None)[0]
+    assert np.allclose(order_revenue_regression(spark, odd).toPandas().coefficient, beta, rtol=1e-6)
