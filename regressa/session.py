@@ -35,9 +35,9 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def new_output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` below the shared folder."""
-    return f"{shared_dir(spark)}/regressa/{job}/{uuid.uuid4().hex}"
+def new_output_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
+    """The folder of one run of ``job`` below the shared folder; a run without a name gets a fresh one."""
+    return f"{shared_dir(spark)}/regressa/{job}/{run or uuid.uuid4().hex}"
 
 
 def default_parallelism(spark: SparkSession) -> int:

@@ -1,10 +1,10 @@
 """Ingest the labelled survey feed into a clean table with one row per form.
 
-Forms are read as they arrive, NaN becomes NULL, and re-delivered copies (same
-ID, identical values, hence the same arrival time) are dropped with
-``dropDuplicatesWithinWatermark`` on the arrival time, so state stays bounded.
-Rows collected long before they arrive are taken like any other. The file sink
-and the checkpoint make a stop and restart neither lose nor repeat a form.
+Forms are read as they arrive, NaN becomes NULL, and a form whose ID came before
+is dropped, however long ago that was. The IDs seen are kept in the state store,
+dealt out by ID; no watermark is involved, so files may arrive in any order and
+late forms are never lost. The file sink and the checkpoint make a stop and
+restart neither lose nor repeat a form: call again with the same ``run`` to resume.
 """
 
 from __future__ import annotations
@@ -15,14 +15,9 @@ from regressa.session import new_output_dir
 from regressa.sources.survey import ID_COL, TRAIN_COLUMNS, conform, survey_schema
 from regressa.streaming.source import read_feed, run_available
 
-# Copies arrive shortly after the original; keep their IDs this long past their arrival time.
-COPY_HORIZON = "2 days"
-
 
 def clean_feed(stream: DataFrame) -> DataFrame:
-    return (conform(stream, labelled=True)
-            .withWatermark("received_at", COPY_HORIZON)
-            .dropDuplicatesWithinWatermark([ID_COL]))
+    return conform(stream, labelled=True).dropDuplicates([ID_COL])
 
 
 def ingest(spark: SparkSession, folder: str, table_path: str, checkpoint: str, table: str = "tour_train",
@@ -32,7 +27,7 @@ def ingest(spark: SparkSession, folder: str, table_path: str, checkpoint: str, t
     run_available(writer, checkpoint)
 
 
-def survey_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "survey_feed_ingest")
+def survey_feed_ingest(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    out = new_output_dir(spark, "survey_feed_ingest", run)
     ingest(spark, data_dir, f"{out}/table", f"{out}/checkpoint")
     return spark.read.schema(survey_schema(True)).parquet(f"{out}/table").select(*TRAIN_COLUMNS)

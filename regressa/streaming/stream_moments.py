@@ -4,8 +4,8 @@ Each micro-batch of new, distinct, usable observations contributes its moments
 (count, means, centred cross-products) to a table partitioned by batch id; a
 replayed batch overwrites its own partition. The current fit merges all batches'
 moments (Chan, Golub and LeVeque), so it does not depend on batch boundaries.
-Repeated observations are exact copies, dropped within a watermark on
-observation time.
+Repeated observations are exact copies; an observation whose id came before is
+dropped, in whatever order the files arrive.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from regressa.session import new_output_dir
 from regressa.sources.observations import ID_COL, ORDER_COL, PREDICTORS, RESPONSE, VALUE_COLUMNS, all_finite
 from regressa.streaming.source import read_feed, run_available
 
-COPY_HORIZON = "2 days"
 NAMES = PREDICTORS + [RESPONSE]
 
 OBSERVATION_SCHEMA = T.StructType(
@@ -31,7 +30,7 @@ OBSERVATION_SCHEMA = T.StructType(
 
 def accumulate_feed(spark, folder, table_path, checkpoint, table="design_points", max_files_per_trigger=None) -> None:
     stream = read_feed(spark, folder, table, OBSERVATION_SCHEMA, max_files_per_trigger)
-    rows = stream.withWatermark(ORDER_COL, COPY_HORIZON).dropDuplicatesWithinWatermark([ID_COL])
+    rows = stream.dropDuplicates([ID_COL])
 
     def write(batch: DataFrame, epoch: int) -> None:
         m = moments(batch.filter(all_finite(VALUE_COLUMNS)), NAMES)
@@ -61,7 +60,7 @@ def fit_frame(spark: SparkSession, m: Moments) -> DataFrame:
                                        "success boolean")
 
 
-def stream_moments_ols(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "stream_moments_ols")
+def stream_moments_ols(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    out = new_output_dir(spark, "stream_moments_ols", run)
     accumulate_feed(spark, data_dir, f"{out}/table", f"{out}/checkpoint")
     return fit_frame(spark, current_moments(spark, f"{out}/table"))

@@ -26,7 +26,7 @@ def _split_into(src, folder, table, parts):
     for i in range(parts):
         path = os.path.join(folder, f"{table}_{i:03d}.parquet")
         files.append((path, t.slice(cuts[i], cuts[i + 1] - cuts[i])))
-    return files
+    return files[::-1]  # the latest rows arrive first, and copies far from each other
 
 
 def _stage(files, upto):
