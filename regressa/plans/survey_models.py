@@ -215,8 +215,8 @@ def shap_waterfall(spark: SparkSession, data_dir: str, top: int = 20, show: int
             if pos is not None and pos >= 1:
                 x[q + offsets[i] + pos - 1] = 1.0
         phi = coef[1:] * (x - means)
-        chosen = sorted(top_idx, key=lambda j: (-abs(phi[j]), top_idx.index(j)))[:show]
-        chosen = sorted(chosen, key=lambda j: (phi[j], top_idx.index(j)))
+        chosen = sorted(top_idx, key=lambda j: (-abs(phi[j]), j))[:show]
+        chosen = sorted(chosen, key=lambda j: (phi[j], j))
         run = base
         for pos, j in enumerate(chosen):
             run += phi[j]
