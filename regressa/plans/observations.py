@@ -270,12 +270,8 @@ def _residuals(spark, data_dir):
     return res.withColumn("residual", F.col(Y) - F.col("fitted")), sol
 
 
-def leverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Diagonal of the hat matrix, h_i = 1/n + (x_i - mean)' C^-1 (x_i - mean)."""
-    df = _usable(spark, data_dir)
-    m, sol = _fit_all(spark, data_dir)
-    if not sol.success:
-        raise RuntimeError(f"least-squares fit failed: {sol.message}")
+def _leverage(m, sol):
+    """Diagonal of the hat matrix, h_i = 1/n + (x_i - mean)' C^-1 (x_i - mean), as a column."""
     cinv = sol.xtx_inv[1:, 1:]
     mx = m.mean[: len(XS)]
     dev = [F.col(x) - F.lit(float(mx[i])) for i, x in enumerate(XS)]
@@ -283,7 +279,16 @@ def leverage(spark: SparkSession, data_dir: str) -> DataFrame:
     for i in range(len(XS)):
         for j in range(len(XS)):
             h = h + F.lit(float(cinv[i, j])) * dev[i] * dev[j]
-    return df.select(ID_COL, h.alias("leverage"))
+    return h
+
+
+def leverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each observation's predictors pull the fit towards it."""
+    df = _usable(spark, data_dir)
+    m, sol = _fit_all(spark, data_dir)
+    if not sol.success:
+        raise RuntimeError(f"least-squares fit failed: {sol.message}")
+    return df.select(ID_COL, _leverage(m, sol).alias("leverage"))
 
 
 def _std_residuals(spark, data_dir):
@@ -293,6 +298,23 @@ def _std_residuals(spark, data_dir):
     return res.withColumn("std_residual", F.col("residual") / F.lit(s)), sol
 
 
+def residual_leverage_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leverage, standardized residual and Cook's distance of each observation; none if the fit fails.
+
+    An observation has high influence if its leverage is over twice the mean and its residual over
+    three standard deviations.
+    """
+    m, sol = _fit_all(spark, data_dir)
+    if not sol.success:
+        return _frame(spark, [], "obs_id bigint, leverage double, std_residual double, cooks_distance double, high_influence boolean")
+    res, _ = _std_residuals(spark, data_dir)
+    h, k = F.col("leverage"), len(XS) + 1
+    cook = F.when((h < 1) & F.lit(sol.sigma2 > 0), F.col("residual") ** 2 * h / (F.lit(k * float(sol.sigma2)) * (1 - h) ** 2))
+    return res.withColumn("leverage", _leverage(m, sol)).select(
+        ID_COL, "leverage", "std_residual", cook.alias("cooks_distance"),
+        ((h > 2 * k / m.n) & (F.abs("std_residual") > 3)).alias("high_influence"))
+
+
 def residual_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted value, residual, standardized residual and its root absolute value per row."""
     res, _ = _std_residuals(spark, data_dir)

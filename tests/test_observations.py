@@ -139,3 +139,15 @@ def test_order_revenue_leaves_out_unknown_values(spark, odd):
     x = np.column_stack([np.ones(len(obs)), np.log1p(obs.n), obs.disc])
     beta = np.linalg.lstsq(x, np.log1p(obs.revenue), rcond=None)[0]
     assert np.allclose(order_revenue_regression(spark, odd).toPandas().coefficient, beta, rtol=1e-6)
+
+
+def test_residual_leverage_table(spark, sf001, usable, reference):
+    x, y, beta, rss = reference
+    r = y - x @ beta
+    h = np.einsum("ij,jk,ik->i", x, np.linalg.inv(x.T @ x), x)
+    got = O.residual_leverage_table(spark, sf001).toPandas().sort_values("obs_id")
+    assert (got.obs_id.to_numpy() == usable.obs_id.to_numpy()).all()
+    assert np.allclose(got.leverage, h, rtol=1e-6) and np.isclose(got.leverage.sum(), 6)
+    assert np.allclose(got.std_residual, r / r.std(ddof=1), atol=1e-7)
+    assert np.allclose(got.cooks_distance, r**2 * h / (6 * rss / (len(y) - 6) * (1 - h) ** 2), rtol=1e-5, atol=1e-12)
+    assert (got.high_influence.to_numpy() == ((h > 12 / len(y)) & (abs(r / r.std(ddof=1)) > 3))).all()
