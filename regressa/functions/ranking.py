@@ -1,19 +1,20 @@
 """Seeded row hashes and global ranks without a single-partition window.
 
-A global rank is computed by cutting the order into buckets whose boundaries are
-fixed before the shuffle, numbering rows within each bucket, and adding the
-number of rows in all earlier buckets. Bucket counts are a small aggregate.
+A global rank is computed by cutting the order into buckets, numbering rows within
+each bucket, and adding the number of rows in all earlier buckets. Bucket counts are
+a small aggregate. Exact quantiles are found the same way from counts per value.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from regressa.session import shared_dir
+
 DEFAULT_SEED = 42
 
 
@@ -37,23 +38,18 @@ def rank_in_buckets(df: DataFrame, bucket, order_cols, out: str = "rank"):
 
     Returns the ranked frame and the total row count.
     """
+    spark = df.sparkSession
     b = df.withColumn("_bucket", bucket) if isinstance(bucket, Column) else df
-    counts = b.groupBy("_bucket").count().collect()
-    counts = sorted((int(r["_bucket"]), int(r["count"])) for r in counts)
-    if not counts:
-        return b.withColumn(out, F.lit(None).cast("long")).drop("_bucket"), 0
-    offsets, run = {}, 0
+    counts = sorted((int(r["_bucket"]), int(r["count"])) for r in b.groupBy("_bucket").count().collect())
+    offsets, run = [], 0
     for k, c in counts:
-        offsets[k] = run
+        offsets.append((k, run))
         run += c
-    top = counts[-1][0] + 1
-    arr = np.zeros(top, dtype=np.int64)
-    for k, v in offsets.items():
-        arr[k] = v
-    offset_col = F.element_at(F.array(*[F.lit(int(v)) for v in arr]), F.col("_bucket") + 1)
+    # at most 65,536 buckets, so the offsets are a small table
+    earlier = spark.createDataFrame(offsets, "_bucket int, _earlier long")
     w = Window.partitionBy("_bucket").orderBy(*order_cols)
-    ranked = b.withColumn(out, (F.row_number().over(w) - 1 + offset_col).cast("long")).drop("_bucket")
-    return ranked, run
+    ranked = b.withColumn("_within", F.row_number().over(w) - 1).join(F.broadcast(earlier), "_bucket")
+    return ranked.withColumn(out, F.col("_within") + F.col("_earlier")).drop("_bucket", "_within", "_earlier"), run
 
 
 def hash_rank(df: DataFrame, id_col: str, seed: int = DEFAULT_SEED, out: str = "rank"):
@@ -69,27 +65,55 @@ def hash_rank(df: DataFrame, id_col: str, seed: int = DEFAULT_SEED, out: str = "
     return ranked.drop("_h"), n
 
 
-def value_rank(df: DataFrame, value_col: str, tie_col: str, out: str = "rank",
-               rel_error: float = 1e-3):
-    """Rank rows by (value, tie) ascending using approximate-quantile bucket boundaries.
+def _in_ranges(df: DataFrame, *order_cols) -> DataFrame:
+    """``df`` in range partitions by ``order_cols``, numbered in that order in ``_bucket``.
 
-    Boundaries only balance the buckets; the rank itself is exact. Bucketing is a
-    binary search on the JVM. Returns the ranked frame and the row count.
+    The table is written once, so that recomputed tasks find the same ranges.
     """
     spark = df.sparkSession
-    n_buckets = 2 ** _bucket_bits(spark)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = df.approxQuantile(value_col, probs, rel_error)
-    cuts = sorted(set(float(c) for c in cuts if c is not None and math.isfinite(c)))
-    if cuts:
-        from pyspark.ml.feature import Bucketizer
-
-        splits = [float("-inf")] + cuts + [float("inf")]
-        b = Bucketizer(splits=splits, inputCol=value_col, outputCol="_bucket_d").transform(df)
-        b = b.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_bucket_d")
-    else:
-        b = df.withColumn("_bucket", F.lit(0))
-    return rank_in_buckets(b, None, [F.col(value_col), F.col(tie_col)], out)
+    shared_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartitionByRange(parts, *order_cols).withColumn("_bucket", F.spark_partition_id()).checkpoint()
+
+
+def value_rank(df: DataFrame, value_col: str, tie_col: str, out: str = "rank"):
+    """Rank rows by (value, tie) ascending. Returns the ranked frame and the row count.
+
+    Ranges are cut on both columns, so rows that repeat one value spread over several tasks.
+    """
+    return rank_in_buckets(_in_ranges(df, value_col, tie_col), None, [F.col(value_col), F.col(tie_col)], out)
+
+
+def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs) -> dict[str, list]:
+    """Exact quantiles of several columns, interpolated linearly at (n - 1)p; None for a column without values.
+
+    NULL and NaN don't count. Rows are counted per distinct value first, and the sought positions are
+    looked up in ranges of values, so no task holds a whole column.
+    """
+    pairs = F.array(*[F.struct(F.lit(i).alias("c"), x.cast("double").alias("v")) for i, x in enumerate(columns.values())])
+    levels = (df.select(F.explode(pairs).alias("p")).select("p.c", "p.v").filter(F.col("v").isNotNull() & ~F.isnan("v"))
+              .groupBy("c", "v").count())
+    ranges = _in_ranges(levels, "c", "v")
+    totals = sorted((r["c"], r["_bucket"], r["n"]) for r in ranges.groupBy("c", "_bucket").agg(F.sum("count").alias("n")).collect())
+    sizes = [sum(n for c, _, n in totals if c == i) for i in range(len(columns))]
+    places = {(i, k) for i, n in enumerate(sizes) if n for p in probs for k in (math.floor((n - 1) * p), math.ceil((n - 1) * p))}
+    wanted, run, last = [], 0, None
+    for c, b, n in totals:
+        run = run if c == last else 0
+        wanted += [(c, b, k, k - run) for i, k in places if i == c and run <= k < run + n]
+        run, last = run + n, c
+    upto = F.sum("count").over(Window.partitionBy("c", "_bucket").orderBy("v"))
+    small = df.sparkSession.createDataFrame(wanted, "c int, _bucket int, place long, within long")
+    found = (ranges.join(F.broadcast(small.select("c", "_bucket").distinct()), ["c", "_bucket"], "left_semi").withColumn("upto", upto)
+             .join(F.broadcast(small), ["c", "_bucket"]).filter("within < upto and within >= upto - count"))
+    value = {(r["c"], r["place"]): r["v"] for r in found.select("c", "place", "v").collect()}
+
+    def at(i, p):
+        low = math.floor((sizes[i] - 1) * p)
+        a, b = value[i, low], value[i, math.ceil((sizes[i] - 1) * p)]
+        return a if a == b else a + (b - a) * ((sizes[i] - 1) * p - low)
+
+    return {name: [at(i, p) if sizes[i] else None for p in probs] for i, name in enumerate(columns)}
 
 
 def fold_from_rank(rank: Column, n: int, k: int, extras_first: bool = True) -> Column:

@@ -1,20 +1,19 @@
 """Distribution functions as Spark column expressions.
 
-Tail probabilities come from the regularized incomplete beta function and the
-complementary inverse error function of Apache Commons Math, which ships with
-Spark, called through ``reflect``. They evaluate on executors like any other
+Tail probabilities come from the regularized incomplete beta function of Apache
+Commons Math, which ships with Spark, called through ``reflect``. They evaluate on executors like any other
 column and need no Python library.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BETA = "org.apache.commons.math3.special.Beta"
-_ERF = "org.apache.commons.math3.special.Erf"
 _GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
@@ -53,20 +52,34 @@ def f_upper_p(f, d1, d2) -> Column:
     return F.when(f.isNull() | (d1 <= 0) | (d2 <= 0) | F.isnan(f), F.lit(None).cast("double")).otherwise(p)
 
 
-def normal_quantile(p) -> Column:
-    """Standard normal quantile, accurate in both tails.
+# Rational approximations of the normal quantile (Wichura's algorithm AS 241), numerator and denominator,
+# lowest power first: for the middle, for the tails, and for the far tails.
+_MIDDLE = ([3.3871328727963666080e0, 1.3314166789178437745e2, 1.9715909503065514427e3, 1.3731693765509461125e4,
+            4.5921953931549871457e4, 6.7265770927008700853e4, 3.3430575583588128105e4, 2.5090809287301226727e3],
+           [1.0, 4.2313330701600911252e1, 6.8718700749205790830e2, 5.3941960214247511077e3,
+            2.1213794301586595867e4, 3.9307895800092710610e4, 2.8729085735721942674e4, 5.2264952788528545610e3])
+_TAIL = ([1.42343711074968357734e0, 4.63033784615654529590e0, 5.76949722146069140550e0, 3.64784832476320460504e0,
+          1.27045825245236838258e0, 2.41780725177450611770e-1, 2.27238449892691845833e-2, 7.74545014278341407640e-4],
+         [1.0, 2.05319162663775882187e0, 1.67638483018380384940e0, 6.89767334985100004550e-1,
+          1.48103976427480074590e-1, 1.51986665636164571966e-2, 5.47593808499534494600e-4, 1.05075007164441684324e-9])
+_FAR_TAIL = ([6.65790464350110377720e0, 5.46378491116411436990e0, 1.78482653991729133580e0, 2.96560571828504891230e-1,
+              2.65321895265761230930e-2, 1.24266094738807843860e-3, 2.71155556874348757815e-5, 2.01033439929228813265e-7],
+             [1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.48753612908506148525e-2,
+              7.86869131145613259100e-4, 1.84631831751005468180e-5, 1.42151175831644588870e-7, 2.04426310338993978564e-15])
 
-    Works on the lower tail q = min(p, 1 - p): a start from the inverse
-    complementary error function, then one Newton step on the normal tail
-    0.5 erfc(-x / sqrt 2), which brings far-tail values to full precision.
-    """
+
+def _ratio(coefficients, x: Column) -> Column:
+    top, bottom = (reduce(lambda total, c: total * x + c, reversed(part[:-1]), F.lit(part[-1])) for part in coefficients)
+    return top / bottom
+
+
+def normal_quantile(p) -> Column:
+    """Standard normal quantile to about 16 digits, in plain column arithmetic; NULL outside (0, 1)."""
     p = _d(p)
-    q = F.least(p, F.lit(1.0) - p)
-    x0 = -math.sqrt(2.0) * _call(_ERF, "erfcInv", q * 2.0)
-    tail = _call(_ERF, "erfc", -x0 / math.sqrt(2.0)) * 0.5
-    dens = F.exp(-x0 * x0 / 2.0) / math.sqrt(2.0 * math.pi)
-    x1 = x0 - (tail - q) / dens
-    return F.when((p <= 0) | (p >= 1), F.lit(None).cast("double")).when(p <= 0.5, x1).otherwise(-x1)
+    q = p - 0.5
+    r = F.sqrt(-F.log(F.least(p, 1.0 - p)))
+    tail = F.when(r <= 5.0, _ratio(_TAIL, r - 1.6)).otherwise(_ratio(_FAR_TAIL, r - 5.0))
+    return F.when((p > 0) & (p < 1), F.when(F.abs(q) <= 0.425, q * _ratio(_MIDDLE, 0.180625 - q * q)).otherwise(F.signum(q) * tail))
 
 
 def _t_upper(t: Column, dof: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regressa.functions.ranking import bucketed_running_sums, exact_quantiles
 from regressa.functions.stats import corrected_skew, kolmogorov_p
 
 
@@ -52,11 +53,12 @@ def numeric_profile(df: DataFrame, cols) -> pd.DataFrame:
     aggs = []
     for i, c in enumerate(cols):
         v = F.when(_present(c), F.col(c))
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.median(v).alias(f"med{i}"),
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
                  F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}"),
                  F.skewness(v).alias(f"sk{i}"), F.var_pop(v).alias(f"m2{i}"),
                  F.count_distinct(v).alias(f"nd{i}")]
     r = df.agg(*aggs).first()
+    medians = exact_quantiles(df, {c: F.col(c) for c in cols}, [0.5])
     rows = []
     for i, c in enumerate(cols):
         n = r[f"n{i}"]
@@ -70,23 +72,16 @@ def numeric_profile(df: DataFrame, cols) -> pd.DataFrame:
             skew = 0.0
         else:
             skew = math.sqrt(n * (n - 1)) / (n - 2) * r[f"sk{i}"]
-        rows.append((c, int(n), r[f"mean{i}"], r[f"med{i}"], r[f"std{i}"] if n >= 2 else None,
+        rows.append((c, int(n), r[f"mean{i}"], medians[c][0], r[f"std{i}"] if n >= 2 else None,
                      r[f"min{i}"], r[f"max{i}"], skew, int(r[f"nd{i}"])))
     return pd.DataFrame(rows, columns=["column", "n", "mean", "median", "std", "min", "max", "skew", "n_distinct"])
 
 
 def quartiles(df: DataFrame, cols) -> dict:
     """Exact q1, median, q3 (linear interpolation at (n - 1)p) and n per column."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        v = F.when(_present(c), F.col(c))
-        aggs += [F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.count(v).alias(f"n{i}")]
-    r = df.agg(*aggs).first()
-    out = {"__rows": r["__rows"]}
-    for i, c in enumerate(cols):
-        q = r[f"q{i}"]
-        out[c] = dict(n=r[f"n{i}"], q1=q[0] if q else None, median=q[1] if q else None, q3=q[2] if q else None)
-    return out
+    r = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(_present(c)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    found = exact_quantiles(df, {c: F.col(c) for c in cols}, [0.25, 0.5, 0.75])
+    return {"__rows": r["__rows"]} | {c: dict(zip(("q1", "median", "q3"), found[c]), n=r[f"n{i}"]) for i, c in enumerate(cols)}
 
 
 def iqr_outliers(df: DataFrame, cols, k: float = 1.5) -> pd.DataFrame:
@@ -236,8 +231,6 @@ def ks_shift(sample1: DataFrame, sample2: DataFrame, cols, approx: bool = False,
     """
     from pyspark.ml.feature import Bucketizer
 
-    from regressa.functions.ranking import bucketed_running_sums
-
     spark = sample1.sparkSession
     if n_buckets is None:
         n_buckets = 5000 if approx else int(spark.conf.get("spark.sql.shuffle.partitions", "200")) * 4
@@ -246,7 +239,7 @@ def ks_shift(sample1: DataFrame, sample2: DataFrame, cols, approx: bool = False,
         sample2.select(F.lit(2).alias("_s"), *[F.when(_present(c), F.col(c)).alias(c) for c in cols]))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = pooled.approxQuantile(list(cols), probs, rel_error)
-    splits = [[float("-inf")] + sorted(set(float(v) for v in cs)) + [float("inf")] for cs in cuts]
+    splits = [[float("-inf")] + (sorted(set(float(v) for v in cs)) or [0.0]) + [float("inf")] for cs in cuts]
     filled = pooled.select("_s", *[F.coalesce(F.col(c), F.lit(0.0)).alias(f"_f{i}") for i, c in enumerate(cols)],
                            *[F.col(c).isNotNull().alias(f"_ok{i}") for i, c in enumerate(cols)])
     bz = Bucketizer(splitsArray=splits, inputCols=[f"_f{i}" for i in range(len(cols))],

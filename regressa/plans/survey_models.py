@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from regressa.functions import solvers
 from regressa.functions.moments import moments
-from regressa.functions.ranking import DEFAULT_SEED, kfold
+from regressa.functions.ranking import DEFAULT_SEED, exact_quantiles, kfold
 from regressa.operators.design import Design, design_moments, merge_all, score_many, spending_metrics
 from regressa.operators.preprocess import encode, fit_state, inverse_target, present
 from regressa.operators.validation import squared_error_from_moments, summarize
@@ -196,7 +196,7 @@ def shap_waterfall(spark: SparkSession, data_dir: str, top: int = 20, show: int
     score = _mean_abs_phi(design, frame, coef, means, m)
     top_idx = sorted(range(len(score)), key=lambda i: (-score[i], i))[:top]
     scored = frame.withColumn("_pred", design.linear_expr(coef))
-    med = scored.agg(F.median("_pred").alias("m")).first()["m"]
+    med = exact_quantiles(scored, {"_pred": F.col("_pred")}, [0.5])["_pred"][0]
     picks = [("low", scored.orderBy(F.col("_pred").asc(), F.col(ID_COL).asc()).limit(1)),
              ("mid", scored.orderBy(F.abs(F.col("_pred") - F.lit(med)).asc(), F.col(ID_COL).asc()).limit(1)),
              ("high", scored.orderBy(F.col("_pred").desc(), F.col(ID_COL).asc()).limit(1))]

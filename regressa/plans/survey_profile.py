@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regressa.functions.ranking import exact_quantiles
 from regressa.operators import profile
 from regressa.session import read_table
 from regressa.sources.survey import (
@@ -81,8 +82,7 @@ def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_train(spark, data_dir).select(F.col(TARGET_COL).alias("y")).filter(F.col("y").isNotNull())
     df = df.withColumn("ly", F.log1p("y"))
     r = df.agg(F.count(F.lit(1)).alias("n"), F.min("y").alias("min"), F.max("y").alias("max"),
-               F.avg("y").alias("mean"), F.median("y").alias("median"), F.stddev_samp("y").alias("std"),
-               F.percentile("y", [0.25, 0.75]).alias("q"), F.skewness("y").alias("sk"),
+               F.avg("y").alias("mean"), F.stddev_samp("y").alias("std"), F.skewness("y").alias("sk"),
                F.skewness("ly").alias("skl"), F.var_pop("y").alias("m2"), F.var_pop("ly").alias("m2l"),
                F.stddev_pop("y").alias("sp")).first()
     n = r["n"]
@@ -98,12 +98,12 @@ def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         schema = ("n bigint, min double, max double, mean double, median double, std double, q1 double, "
                   "q3 double, skew double, skew_log double, iqr_outliers bigint, z_outliers bigint")
         return spark.createDataFrame([(0,) + (None,) * 9 + (0, 0)], schema)
-    q1, q3 = r["q"]
+    q1, median, q3 = exact_quantiles(df, {"y": F.col("y")}, [0.25, 0.5, 0.75])["y"]
     iqr = q3 - q1
     lo, hi = q1 - 1.5 * iqr, q3 + 1.5 * iqr
     zc = F.lit(False) if not r["sp"] else (F.abs((F.col("y") - r["mean"]) / r["sp"]) > 3)
     o = df.agg(F.count_if((F.col("y") < lo) | (F.col("y") > hi)).alias("io"), F.count_if(zc).alias("zo")).first()
-    row = (int(n), r["min"], r["max"], r["mean"], r["median"], r["std"] if n > 1 else None, q1, q3,
+    row = (int(n), r["min"], r["max"], r["mean"], median, r["std"] if n > 1 else None, q1, q3,
            corr_skew(r["sk"], r["m2"]), corr_skew(r["skl"], r["m2l"]), int(o["io"]), int(o["zo"]))
     return spark.createDataFrame([row], "n bigint, min double, max double, mean double, median double, std double, "
                                         "q1 double, q3 double, skew double, skew_log double, iqr_outliers bigint, "

@@ -88,3 +88,9 @@ def test_approx_distinct_levels_within_five_percent(spark, sf001):
         exact = forms[c].fillna("Unknown").nunique()
         assert abs(got.loc[c, "n_levels"] - exact) <= 0.05 * exact
         assert got.loc[c, "n_dummies"] == got.loc[c, "n_levels"] - 1
+
+
+def test_shift_of_a_column_without_values(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, None)], "a double, b double")
+    got = profile.ks_shift(df, df, ["a", "b"]).set_index("feature")
+    assert got.d["a"] == 0 and got.n1["b"] == 0 and got.d.isna()["b"]

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from regressa.functions.ranking import fold_from_rank, hash_rank, kfold, row_hash, value_rank
+from regressa.functions.ranking import exact_quantiles, fold_from_rank, hash_rank, kfold, row_hash, value_rank
 from regressa.plans.survey_prep import sample_forms, split_forms
 
 
@@ -70,3 +70,23 @@ def test_global_ranks_use_no_single_partition_window(spark):
     pdf = pd.DataFrame({"k": np.arange(1000), "v": np.random.default_rng(1).standard_normal(1000)})
     ranked, _ = value_rank(spark.createDataFrame(pdf), "v", "k")
     assert "SinglePartition" not in _plan(ranked)
+
+
+def test_a_value_held_by_half_of_the_rows_spreads_over_tasks(spark):
+    rows = spark.range(20000).select("id", F.when(F.col("id") % 2 == 0, 1.5).otherwise(F.col("id") / 100.0).alias("v"))
+    ranked, n = value_rank(rows, "v", "id")
+    got = ranked.toPandas().sort_values("rank")
+    assert got.id.tolist() == got.sort_values(["v", "id"]).id.tolist() and n == 20000
+    sizes = ranked.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.max() < 10000
+
+
+def test_exact_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame({"a": np.round(rng.standard_normal(3001), 2), "b": rng.exponential(size=3001), "c": np.nan})
+    pdf.loc[:1700, "a"] = 0.25
+    pdf.loc[::7, "b"] = np.nan
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    got = exact_quantiles(spark.createDataFrame(pdf), {c: F.col(c) for c in pdf}, probs)
+    assert np.allclose(got["a"], np.quantile(pdf.a, probs)) and np.allclose(got["b"], np.quantile(pdf.b.dropna(), probs))
+    assert got["c"] == [None] * len(probs)
