@@ -100,3 +100,21 @@ def fit_statistics(df: DataFrame, sol: LinearSolution, y: str, xs) -> DataFrame:
 
 def moments_of(m: Moments, names) -> Moments:
     return m.subset(names)
+
+
+def variance_inflation(m: Moments, names) -> list:
+    """(name, factor, over 10, over 5 up to 10, largest factor) of each column regressed on the others.
+
+    The factor is NaN for a constant column and infinite for one that the others determine.
+    """
+    found = []
+    for j, x in enumerate(names):
+        spread = float(m.cross[j, j])
+        if m.n == 0 or spread <= 1e-12 * (spread + m.n * m.mean[j] ** 2):
+            found.append((x, float("nan")))
+            continue
+        fit = solvers.ols(m, [c for c in names if c != x], x)
+        r2 = 1.0 - fit.rss / spread if fit.success else 1.0
+        found.append((x, float("inf") if r2 >= 1 - 1e-12 else 1.0 / (1.0 - r2)))
+    top = max((v for _, v in found if v == v), default=float("nan"))
+    return [(x, float(v), bool(v > 10), bool(5 < v <= 10), float(top)) for x, v in found]

@@ -8,6 +8,7 @@ observations whose predictors and response are present and finite. Each takes
 from __future__ import annotations
 
 import itertools
+import logging
 import math
 
 import numpy as np
@@ -27,6 +28,8 @@ from regressa.sources.observations import (
     is_finite, read_observations, unusable_reason, usable_observations,
 )
 
+log = logging.getLogger(__name__)
+
 XS = PREDICTORS
 Y = RESPONSE
 TERMS = ["intercept"] + XS
@@ -48,6 +51,7 @@ def _fit_all(spark, data_dir):
     m = moments(df, XS + [Y], valid=all_finite(VALUE_COLUMNS))
     sol = solvers.ols(m, XS, Y)
     sol.extra["left_out"] = m.left_out
+    log.info("%d observations with missing or non-finite values left out", m.left_out)
     return m, sol
 
 
@@ -218,26 +222,9 @@ def ols_select(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> D
 
 def vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance inflation factors of x1..x5, each regressed on the other four."""
-    df = _distinct(spark, data_dir)
-    m = moments(df, XS, valid=all_finite(XS))
-    rows = []
-    for j, x in enumerate(XS):
-        others = [c for c in XS if c != x]
-        d = m.cross[j, j]
-        raw = d + m.n * m.mean[j] ** 2
-        if m.n == 0 or d <= 1e-12 * max(raw, np.finfo(float).tiny):
-            rows.append([x, float("nan")])
-            continue
-        aux = solvers.ols(m, others, x)
-        if not aux.success:
-            rows.append([x, float("inf")])
-            continue
-        r2 = 1.0 - aux.rss / d
-        rows.append([x, float("inf") if r2 >= 1 - 1e-12 else 1.0 / (1.0 - r2)])
-    finite = [v for _, v in rows if not math.isnan(v)]
-    mx = max(finite) if finite else float("nan")
-    out = [(x, float(v), bool(v > 10), bool(5 < v <= 10), float(mx)) for x, v in rows]
-    return _frame(spark, out, "term string, vif double, serious boolean, moderate boolean, max_vif double")
+    m = moments(_distinct(spark, data_dir), XS, valid=all_finite(XS))
+    log.info("%d observations without usable predictors left out", m.left_out)
+    return _frame(spark, linear.variance_inflation(m, XS), "term string, vif double, serious boolean, moderate boolean, max_vif double")
 
 
 def segment_ols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,33 +57,11 @@ def survey_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         as_report("correlation", P.correlation_matrix(spark, data_dir), ["col_a", "col_b"]),
         as_report("target_correlation", P.target_correlation(spark, data_dir), ["feature"]),
         as_report("ks_shift", P.ks_shift(spark, data_dir), ["feature"]),
-        as_report("collinearity", survey_vif(spark, data_dir), ["term"]),
+        as_report("collinearity", P.survey_vif(spark, data_dir), ["feature"]),
     ]
     return _materialized(spark, _union(parts))
 
 
-def survey_vif(spark: SparkSession, data_dir: str) -> DataFrame:
-    """VIF of the imputed numeric survey features, each on the other three."""
-    forms = train_forms(spark, data_dir)
-    state = fit_state(forms, categorical=[], log_numeric=False, scale=False)
-    df = forms.select(*[state.imputed_expr(c).alias(c) for c in NUMERIC_FEATURES])
-    m = moments(df, NUMERIC_FEATURES)
-    rows = []
-    for j, x in enumerate(NUMERIC_FEATURES):
-        others = [c for c in NUMERIC_FEATURES if c != x]
-        d = m.cross[j, j]
-        if m.n == 0 or d <= 0:
-            rows.append((x, float("nan")))
-            continue
-        aux = solvers.ols(m, others, x)
-        r2 = 1.0 - aux.rss / d if aux.success else 1.0
-        rows.append((x, float("inf") if r2 >= 1 - 1e-12 else 1.0 / (1.0 - r2)))
-    finite = [v for _, v in rows if np.isfinite(v)]
-    mx = max(finite) if finite else float("nan")
-    return spark.createDataFrame([(x, float(v), bool(v > 10), bool(5 < v <= 10), float(mx)) for x, v in rows],
-                                 "term string, vif double, serious boolean, moderate boolean, max_vif double")
-
-
 def ols_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, inference, fit statistics, residual views and assumption checks of OLS."""
     O = observations

@@ -6,20 +6,26 @@ Each job takes ``(spark, data_dir)`` and reads ``tour_train``/``tour_test`` belo
 
 from __future__ import annotations
 
+import logging
 import math
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regressa.functions.moments import moments
 from regressa.functions.ranking import exact_quantiles
 from regressa.operators import profile
+from regressa.operators.linear import variance_inflation
 from regressa.session import read_table
+from regressa.sources.observations import all_finite
 from regressa.sources.survey import (
     CATEGORICAL_FEATURES, FEATURES, ID_COL, NUMERIC_FEATURES, PROFILE_COLUMNS, TARGET_COL,
     TRAIN_COLUMNS, read_raw, read_test, read_train, survey_schema, training_forms,
 )
 
+log = logging.getLogger(__name__)
+
 _NUMERIC = set(NUMERIC_FEATURES + [TARGET_COL])
 
 
@@ -194,6 +200,15 @@ def approx_distinct_levels(spark: SparkSession, data_dir: str, rsd: float = 0.01
                                  "column string, n_levels bigint, n_dummies bigint")
 
 
+def survey_vif(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance inflation of the numeric features over the distinct forms that have them all."""
+    forms = read_train(spark, data_dir).dropDuplicates([ID_COL])
+    m = moments(forms, NUMERIC_FEATURES, valid=all_finite(NUMERIC_FEATURES))
+    log.info("%d forms without all numeric answers left out", m.left_out)
+    return spark.createDataFrame([(x, int(m.n), *more) for x, *more in variance_inflation(m, NUMERIC_FEATURES)],
+                                 "feature string, n long, vif double, serious boolean, moderate boolean, max_vif double")
+
+
 def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documented names against the columns of both tables, compared exactly."""
     documented = {r["column_name"] for r in read_table(spark, data_dir, "column_dictionary")

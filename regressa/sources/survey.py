@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regressa.session import table_path
 
+log = logging.getLogger(__name__)
+
 ID_COL = "ID"
 TARGET_COL = "total_cost"
 
@@ -90,6 +94,35 @@ def read_survey(spark: SparkSession, path: str, labelled: bool = True) -> DataFr
     return conform(spark.read.parquet(path), labelled)
 
 
+#: Fields of a CSV file that mean a missing value, besides empty ones.
+MISSING_TOKENS = ["NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None",
+                  "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
+
+
+def read_survey_csv(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
+    """Load survey forms from CSV files with a header line.
+
+    Quoted text may hold commas, doubled quotes and line breaks, and is kept to the character. Empty
+    fields and ``MISSING_TOKENS`` become NULL. As line breaks may be quoted, one file is one task:
+    deliver large tables as a folder of many files.
+    """
+    raw = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
+                         ignoreTrailingWhiteSpace=False)
+    return conform(raw.select(*[F.when(~F.col(c).isin("", *MISSING_TOKENS), F.col(c)).alias(c) for c in raw.columns]), labelled)
+
+
+def import_survey_csv(spark: SparkSession, labelled_path: str, scoring_path: str) -> DataFrame:
+    """Forms of both CSV deliveries in one table, marked 'train' or 'test' in ``dataset``."""
+    parts = []
+    for dataset, path in (("train", labelled_path), ("test", scoring_path)):
+        forms = read_survey_csv(spark, path, dataset == "train")
+        log.info("%s: %d rows, %d columns, target %s", path, forms.count(), len(forms.columns), "present" if TARGET_COL in forms.columns else "absent")
+        if TARGET_COL not in forms.columns:
+            forms = forms.withColumn(TARGET_COL, F.lit(None).cast("double"))
+        parts.append(forms.select(F.lit(dataset).alias("dataset"), *TRAIN_COLUMNS))
+    return parts[0].unionByName(parts[1])
+
+
 def read_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_survey(spark, table_path(data_dir, "tour_train"), labelled=True)
 
