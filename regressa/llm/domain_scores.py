@@ -1,151 +1,167 @@
 """Cross-entropy difference of documents under a target and a background language model.
 
-Both are n-gram models over characters within words, with the same symbols, order and smoothing. The
-target model is counted on a chosen corpus, the background model on all documents. A document's
-score is its mean loss for each character under the target model less that under the background
-model: the lower, the more it reads like the target.
-
-All documents are counted, so the model has every n-gram that scoring meets. It grows with the corpus. When
-it outgrows one broadcast it is split, each part scores all documents, and their sums are added.
+Both are models of word pairs with absolute discounting. The target model is counted on a chosen
+corpus, the background model on all documents. A document's score is its mean loss for each word under
+the target model less that under the background model: the lower, the more it reads like the target.
+Pairs that the target lacks fall back to its words, and words that it lacks to their share in all documents.
+These lower chances are not scaled up to a sum of exactly one.
+
+The difference is then a sum over the words and pairs of a document. Values of common ones are broadcast; all
+others travel to where they are counted, so that neither a task nor the driver holds the model.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from regressa.llm.shared import document_bytes, write_table
-from regressa.llm.text_measures import BLANKS, FOLLOWING_BYTES
+from regressa.llm.shared import text_of, write_table
 from regressa.session import read_table
 
-ORDER = 5
-#: Code points from here on share one symbol.
-SYMBOLS = 4096
-BITS = 12
-WORD_EDGE = 1
-#: Weight of the shorter context, in characters seen.
-SMOOTHING = 4.0
-#: N-grams that one broadcast holds, at 12 bytes each.
-MODEL_ROWS = 8_000_000
-#: Distinct words that a task counts before it passes their n-grams on.
+#: What each seen word or pair gives up for unseen ones.
+DISCOUNT = 0.5
+#: Words and pairs whose values are broadcast, and documents that they are looked for in.
+COMMON, SAMPLE_ROWS = 500_000, 20_000
+#: Distinct words whose hashes a task keeps.
 HELD_WORDS = 400_000
 
 
-def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """N-gram codes of each word's characters and its end, and the number of the word that each belongs to.
+def text_grams(texts: list[str], known: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word the number of its text, its code, that of the pair that it begins and that of the next word.
 
-    The last character is in the lowest bits, and nothing before the word's start is in a code.
+    An empty word stands for the edge of a text, before the first word and after the last. Codes are
+    64-bit hashes, even for words and odd for pairs. ``known`` keeps hashes of words between calls.
     """
-    text = "\x01" + "\x01".join(w.decode("utf-8", "replace").replace("\x01", "\x02") for w in words) + "\x01"
-    symbols = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), SYMBOLS - 1).astype(np.int64)
-    edge = symbols == WORD_EDGE
-    codes, inside = symbols.copy(), np.ones(len(symbols), bool)
-    for k in range(1, ORDER):
-        before = np.zeros_like(symbols)
-        before[k:] = symbols[:-k]
-        codes += np.where(inside, before, 0) << (BITS * k)
-        here = np.zeros(len(symbols), bool)
-        here[k:] = edge[:-k]
-        inside &= ~here
-    return codes[1:], (np.cumsum(edge) - edge)[1:] - 1
-
-
-def gram_counts(texts: DataFrame) -> DataFrame:
-    """``code`` and ``n``: n-grams of all words, added up within tasks."""
-    def grams(words: Counter):
-        codes, word = word_grams(list(words))
-        found, place = np.unique(codes, return_inverse=True)
-        n = np.bincount(place, weights=np.fromiter(words.values(), float, len(words))[word])
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], names=["code", "n"])
-
+    split = [["", *words] if (words := t.lower().split()) else [] for t in texts]
+    if len(known) > HELD_WORDS:
+        known.clear()
+    for word in set(chain.from_iterable(split)) - known.keys():
+        known[word] = xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) & ~1
+    size = np.fromiter(map(len, split), np.int64, len(split))
+    words = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.uint64, size.sum())
+    after = np.roll(words, -1)
+    after[np.cumsum(size)[size > 0] - 1] = known.get("", 0)
+    pairs = words * np.uint64(0x9E3779B97F4A7C15) + (after ^ (after >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    pairs = (pairs ^ (pairs >> np.uint64(29))) | np.uint64(1)
+    return np.repeat(np.arange(len(texts)), size), words.view(np.int64), pairs.view(np.int64), after.view(np.int64)
+
+
+def _chunks(column: pa.Array):
+    for start in range(0, len(column), 100):
+        yield start, column.slice(start, 100).to_pylist()
+
+
+def target_values(target: DataFrame) -> tuple[DataFrame, float]:
+    """``code`` and ``value``: what the target's own words and pairs add to a score; and the log chance of any other word."""
+    def run(batches):
+        known: dict[str, int] = {}
+        for batch in batches:
+            for _, texts in _chunks(batch.column(0)):
+                _, words, pairs, after = text_grams(texts, known)
+                found, first, n = np.unique(pairs, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, words[first], after[first], n)], names=["code", "before", "word", "n"])
+
+    pairs = write_table(target.select(text_of().alias("text")).mapInArrow(run, "code long, before long, word long, n long")
+                        .groupBy("code", "before", "word").agg(F.sum("n").alias("n")), "target_pairs")
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    # every word begins as many pairs as it ends, as texts are closed by the edge that opens them
+    words = write_table(pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("seen"), F.count("*").alias("kinds"))
+                        .select("word", "seen", F.log(DISCOUNT * F.col("kinds") / F.col("seen")).alias("rest"),
+                                F.log((F.col("seen") - DISCOUNT) / max(total, 1)).alias("chance")), "target_words")
+    before = words.select(F.col("word").alias("before"), "seen", "rest")
+    paired = pairs.join(before, "before").join(words.select("word", "chance"), "word").select(
+        "code", (F.col("rest") + F.col("chance") - F.log((F.col("n") - DISCOUNT) / F.col("seen"))).alias("value"))
+    values = paired.unionByName(words.select(F.col("word").alias("code"), (-F.col("rest") - F.col("chance")).alias("value")))
+    return write_table(values, "target_values"), math.log(DISCOUNT * words.count() / total) if total else 0.0
+
+
+def _value(n: Column, of_target: Column, unseen: float) -> Column:
+    """What a word or pair that all documents hold ``n`` times adds to a score."""
+    return F.when(F.col("code").bitwiseAND(1) == 1, F.log(n - DISCOUNT) + F.coalesce(of_target, F.lit(0.0))).otherwise(
+        F.coalesce(of_target, unseen - F.log(n)) - F.log(n))
+
+
+def _common_codes(texts: DataFrame, most: int) -> np.ndarray:
+    """Codes that repeat most in a sample of the texts."""
     def run(batches):
-        words: Counter = Counter()
+        known: dict[str, int] = {}
         for batch in batches:
-            for text in batch.column(1):
-                words.update(text.as_py().lower().split())
-                if len(words) >= HELD_WORDS:
-                    yield grams(words)
-                    words.clear()
-        if words:
-            yield grams(words)
-
-    return texts.mapInArrow(run, "code long, n long")
-
-
-def loss_differences(target: DataFrame, background: DataFrame) -> DataFrame:
-    """``code`` and ``difference``: the loss of an n-gram's last character under the target less under the background model."""
-    both = write_table(
-        gram_counts(target).select("code", F.col("n").alias("t"), F.lit(0).cast("long").alias("b"))
-        .unionByName(gram_counts(background).select("code", F.lit(0).cast("long").alias("t"), F.col("n").alias("b")))
-        .groupBy("code").agg(F.sum("t").alias("t"), F.sum("b").alias("b")), "gram_counts")
-    totals = both.agg(F.sum("t"), F.sum("b"), F.countDistinct(F.col("code").bitwiseAND(SYMBOLS - 1))).first()
-    shorter = None
-    for k in range(1, ORDER + 1):
-        grams = both.groupBy(F.col("code").bitwiseAND((1 << (BITS * k)) - 1).alias("code")).agg(F.sum("t").alias("t"), F.sum("b").alias("b"))
-        if k == 1:
-            grams = grams.withColumns({"all_t": F.lit(totals[0] or 0), "all_b": F.lit(totals[1] or 0),
-                                       "p_t": F.lit(1.0 / max(totals[2], 1)), "p_b": F.lit(1.0 / max(totals[2], 1))})
-        else:
-            context = F.shiftright("code", BITS).alias("context")
-            seen = grams.groupBy(context).agg(F.sum("t").alias("all_t"), F.sum("b").alias("all_b"))
-            grams = (grams.withColumn("context", context).join(seen, "context").drop("context")
-                     .withColumn("short", F.col("code").bitwiseAND((1 << (BITS * (k - 1))) - 1)).join(shorter, "short").drop("short"))
-        chance = lambda m: (F.col(m) + SMOOTHING * F.col(f"p_{m}")) / (F.col(f"all_{m}") + SMOOTHING)
-        grams = write_table(grams.select("code", chance("t").alias("p_t"), chance("b").alias("p_b")), "gram_chances")
-        shorter = grams.withColumnRenamed("code", "short")
-    return write_table(grams.select("code", F.log(F.col("p_b") / F.col("p_t")).alias("difference")), "gram_differences")
-
-
-def _sums(texts: DataFrame, codes: np.ndarray, values: np.ndarray) -> DataFrame:
-    """``row``, ``doc_id``, ``total`` and ``n_tokens`` of each text under a part of the model."""
-    model = texts.sparkSession.sparkContext.broadcast((codes, values))
+            found = [np.concatenate(text_grams(texts, known)[1:3]) for _, texts in _chunks(batch.column(0))]
+            codes, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes[n > 1]), pa.array(n[n > 1])], names=["code", "n"])
+
+    sample = texts.sample(min(1.0, SAMPLE_ROWS / max(texts.count(), 1)), seed=42).select("text").repartition(16)
+    return (sample.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+            .orderBy(F.desc("n"), "code").limit(most).select("code").toPandas()["code"].to_numpy(np.int64))
+
+
+def _common_counts(texts: DataFrame, codes: np.ndarray) -> DataFrame:
+    """``code`` and ``n`` of the given codes in all texts; the code null has the number of all words."""
+    shared = texts.sparkSession.sparkContext.broadcast(codes)
 
     def run(batches):
-        codes, values = model.value
-        known: dict[bytes, float] = {}
+        codes, known, total = shared.value, {}, 0
+        index, n = pd.Index(codes), np.zeros(len(codes) + 1, np.int64)
         for batch in batches:
-            total, tokens = [], []
-            for start in range(0, batch.num_rows, 100):
-                texts = batch.column(1).slice(start, 100).to_pylist()
-                split = [t.lower().split() for t in texts]
-                if len(known) > HELD_WORDS:
-                    known.clear()
-                fresh = list({w for words in split for w in words} - known.keys())
-                if fresh:
-                    grams, word = word_grams(fresh)
-                    place = np.minimum(np.searchsorted(codes, grams), max(len(codes) - 1, 0))
-                    worth = np.where(codes[place] == grams, values[place], 0.0) if len(codes) else np.zeros(len(grams))
-                    known.update(zip(fresh, np.bincount(word, weights=worth, minlength=len(fresh)).tolist()))
-                total += [sum(map(known.__getitem__, words)) for words in split]
-                tokens += [len(t.translate(None, BLANKS + FOLLOWING_BYTES)) + len(words) for t, words in zip(texts, split)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total, pa.float64()), pa.array(tokens, pa.int64()), batch.column(2)],
-                                             names=["doc_id", "total", "n_tokens", "row"])
-
-    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, total double, n_tokens long, row long")
-
-
-def domain_scores(docs: DataFrame, target: DataFrame, model_rows: int = MODEL_ROWS) -> DataFrame:
+            for _, texts in _chunks(batch.column(0)):
+                _, words, pairs, _ = text_grams(texts, known)
+                total += len(words)
+                np.add.at(n, index.get_indexer(np.concatenate([words, pairs])), 1)
+        n[-1] = total
+        held = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(codes, 0)[held], mask=held == len(codes)), pa.array(n[held])], names=["code", "n"])
+
+    return write_table(texts.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "common_grams")
+
+
+def domain_scores(docs: DataFrame, target: DataFrame, common: int = COMMON) -> DataFrame:
     """``doc_id``, ``score`` and ``n_tokens`` of every row of ``docs``; ``target`` has the target corpus in ``text``.
 
-    Tokens are the characters of words and the end of each word. Texts without a word score null.
-    Repeated rows and rows without an id are scored like any other. Either table may be empty.
+    Tokens are the words and the end of the text. Texts without a word score null. Repeated rows and
+    rows without an id are scored like any other. Either table may be empty.
     """
-    texts = document_bytes(docs)
-    model = loss_differences(document_bytes(target.select(F.lit(0).alias("doc_id"), "text")), texts)
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    parts = 1 + model.count() // model_rows
-    sums = None
-    for k in range(parts):
-        rows = model.where(F.pmod(F.xxhash64("code"), F.lit(parts)) == k).toPandas().sort_values("code")
-        some = _sums(numbered, rows["code"].to_numpy(np.int64), rows["difference"].to_numpy(np.float32))
-        sums = some if sums is None else sums.unionByName(some)
-    if parts > 1:
-        sums = sums.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sum("total").alias("total"), F.first("n_tokens").alias("n_tokens"))
-    return sums.select("doc_id", F.when(F.col("n_tokens") > 0, F.col("total") / F.col("n_tokens")).alias("score"), "n_tokens")
+    texts = docs.select("doc_id", text_of().alias("text"))
+    aims, other = target_values(target)
+    counts = _common_counts(texts, _common_codes(texts, common))
+    unseen = math.log(counts.where("code is null").agg(F.sum("n")).first()[0] or 1) - other
+    values = counts.where("code is not null").join(aims, "code", "left").select("code", _value(F.col("n"), F.col("value"), unseen).alias("value")).toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast((values["code"].to_numpy(np.int64), values["value"].to_numpy(float)))
+
+    def run(batches):
+        (codes, values), known = shared.value, {}
+        index, values = pd.Index(codes), np.append(values, 0.0)
+        for batch in batches:
+            for start, texts in _chunks(batch.column(1)):
+                text, words, pairs, _ = text_grams(texts, known)
+                text, codes = np.tile(text, 2), np.concatenate([words, pairs])
+                place = index.get_indexer(codes)
+                rare, rows = place < 0, batch.column(2).slice(start, 100).to_numpy()
+                # one row for each text with the sum of its common values, and one for each of its other words and pairs
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(start, 100), pa.array(rows), pa.array(rows), pa.array(np.bincount(text[:len(words)], minlength=len(rows))),
+                    pa.array(np.bincount(text, weights=values[place], minlength=len(rows)).astype(float))], names=names)
+                text, codes = text[rare], codes[rare]
+                _, first, n = np.unique(codes + text * 0x5851F42D4C957F2D, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(n), batch.column(0).type), pa.array(rows[text[first]]), pa.array(codes[first]), pa.array(n),
+                                                  pa.nulls(len(n), pa.float64())], names=names)
+
+    names = ["doc_id", "row", "code", "n", "value"]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    grams = (texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(run, f"doc_id {kind}, row long, code long, n long, value double")
+             .unionByName(aims.select(F.lit(None).cast(kind).alias("doc_id"), F.lit(None).cast("long").alias("row"), "code", F.lit(0).cast("long").alias("n"), "value")))
+    same = Window.partitionBy("code")
+    is_text = F.col("value").isNotNull()
+    return (grams.withColumns({"all": F.sum("n").over(same), "of_target": F.max("value").over(same)}).where("row is not null")
+            .groupBy("row").agg(F.first("doc_id", ignorenulls=True).alias("doc_id"), F.max(F.when(is_text, F.col("n"))).alias("n_tokens"),
+                                F.sum(F.when(is_text, F.col("value")).otherwise(F.col("n") * _value(F.col("all"), F.col("of_target"), unseen))).alias("total"))
+            .select("doc_id", F.when(F.col("n_tokens") > 0, F.col("total") / F.col("n_tokens")).alias("score"), "n_tokens"))
 
 
 def document_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:

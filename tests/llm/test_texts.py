@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
@@ -87,28 +88,40 @@ def test_toxicity_on_held_out_and_disguised_insults(spark, odd_documents):
     assert {0 <= r["score"] < 0.5 for r in toxicity.toxicity_scores(odd_documents, none).collect()} == {True}
 
 
-def _plain_scores(target, texts, order=5, smoothing=4.0):
-    tokens = lambda t: [f"\1{w}\1" for w in t.lower().split()]
-    grams = lambda t: [w[max(0, k - order + 1):k + 1] for w in tokens(t) for k in range(1, len(w))]
-    counts = [[g for t in corpus for g in grams(t)] for corpus in (target, texts)]
-    size = len({g[-1] for c in counts for g in c})
-    def chance(corpus, gram, k):
-        if k == 0:
-            return 1 / size
-        tail = lambda g: g[-k:].rjust(k, "\0")
-        same = [g for g in corpus if tail(g)[:-1] == tail(gram)[:-1]]
-        return (sum(tail(g) == tail(gram) for g in same) + smoothing * chance(corpus, gram, k - 1)) / (len(same) + smoothing)
-    return [sum(math.log(chance(counts[1], g, order) / chance(counts[0], g, order)) for g in grams(t)) / len(grams(t)) if grams(t) else None for t in texts]
+def _plain_scores(target, texts, d=0.5):
+    grams = lambda t: list(zip(["", *t], [*t, ""])) if t else []
+    pairs = [Counter(g for t in corpus for g in grams(t)) for corpus in (target, texts)]
+    words = [Counter(g[0] for g in p.elements()) for p in pairs]
+    kinds, size = Counter(g[0] for g in pairs[0]), [sum(w.values()) for w in words]
+    def aimed(a, b):
+        if pairs[0][a, b]:
+            return (pairs[0][a, b] - d) / words[0][a]
+        word = (words[0][b] - d) / size[0] if words[0][b] else d * len(words[0]) / size[0] * words[1][b] / size[1]
+        return word * (d * kinds[a] / words[0][a] if words[0][a] else 1)
+    return [sum(math.log((pairs[1][g] - d) / words[1][g[0]] / aimed(*g)) for g in grams(t)) / len(grams(t)) if t else None for t in texts]
 
 
 def test_domain_scores_equal_plain_models(spark):
-    texts, target = ["the cat sat", "a çat Sat on", "", "zzz the"], ["the cat", "on the mat"]
+    texts, target = ["the cat sat", "a çat Sat on the cat on the cat", "", "zzz the", "the the mat on", "on the mat"], ["the cat", "on the mat on the"]
     docs, aim = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame([(t,) for t in target], "text string")
-    want = _plain_scores(target, texts)
-    for rows in (1_000_000, 7):
-        got = {r["doc_id"]: r["score"] for r in domain_scores.domain_scores(docs, aim, model_rows=rows).collect()}
-        assert all(got[k] is None if w is None else abs(got[k] - w) < 1e-5 for k, w in enumerate(want))
+    plain = lambda t: t.lower().split()
+    want = _plain_scores([plain(t) for t in target], [plain(t) for t in texts])
+    for common in (1_000_000, 3, 0):
+        got = {r["doc_id"]: r["score"] for r in domain_scores.domain_scores(docs, aim, common=common).collect()}
+        assert len(got) == len(texts) and all(got[k] is None if w is None else abs(got[k] - w) < 1e-9 for k, w in enumerate(want))
     assert domain_scores.domain_scores(docs.limit(0), aim.limit(0)).count() == 0
+    assert domain_scores.domain_scores(docs, aim.limit(0)).where("score is not null").count() == 5
+
+
+def test_domain_scores_see_the_order_of_words(spark):
+    rng = np.random.default_rng(4)
+    common = "the of and to in is it was for on are with as be at by had not but from they this have or one you were all her she".split()
+    for words, gap in ((common, " "),):
+        passages = [list(rng.choice(words, 30)) for _ in range(5)]
+        texts = [gap.join(p) for p in passages] + [gap.join(rng.permutation(p)) for p in passages for _ in range(5)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        score = {r["doc_id"]: r["score"] for r in domain_scores.domain_scores(docs, docs.where("doc_id < 5").select("text")).collect()}
+        assert all(score[k] < min(score[5 + 5 * k + j] for j in range(5)) for k in range(5))
 
 
 def test_pipeline_stages(spark, sf0001):
