@@ -13,6 +13,7 @@ others travel to where they are counted, so that neither a task nor the driver h
 from __future__ import annotations
 
 import math
+import re
 from itertools import chain
 
 import numpy as np
@@ -31,6 +32,13 @@ DISCOUNT = 0.5
 COMMON, SAMPLE_ROWS = 500_000, 20_000
 #: Distinct words whose hashes a task keeps.
 HELD_WORDS = 400_000
+#: Characters of scripts that put no blanks between words; each counts as a word.
+UNSPACED = re.compile("[฀-໿က-႟ក-៿぀-ヿㇰ-ㇿ㐀-䶿一-鿿豈-﫿\U00020000-\U0003ffff]")
+
+
+def text_words(text: str) -> list[str]:
+    text = text.lower()
+    return (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
 
 
 def text_grams(texts: list[str], known: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -39,7 +47,7 @@ def text_grams(texts: list[str], known: dict[str, int]) -> tuple[np.ndarray, np.
     An empty word stands for the edge of a text, before the first word and after the last. Codes are
     64-bit hashes, even for words and odd for pairs. ``known`` keeps hashes of words between calls.
     """
-    split = [["", *words] if (words := t.lower().split()) else [] for t in texts]
+    split = [["", *words] if (words := text_words(t)) else [] for t in texts]
     if len(known) > HELD_WORDS:
         known.clear()
     for word in set(chain.from_iterable(split)) - known.keys():

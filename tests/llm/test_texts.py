@@ -102,21 +102,21 @@ def _plain_scores(target, texts, d=0.5):
 
 
 def test_domain_scores_equal_plain_models(spark):
-    texts, target = ["the cat sat", "a çat Sat on the cat on the cat", "", "zzz the", "the the mat on", "on the mat"], ["the cat", "on the mat on the"]
+    texts, target = ["the cat sat", "a çat Sat on the cat on the cat", "", "zzz the", "the the mat on", "猫坐在垫子上", "狗坐在垫子上", "on the mat"], ["the cat", "on the mat on the", "猫坐在"]
     docs, aim = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame([(t,) for t in target], "text string")
-    plain = lambda t: t.lower().split()
+    plain = lambda t: t.lower().split() if t.isascii() or " " in t else list(t)
     want = _plain_scores([plain(t) for t in target], [plain(t) for t in texts])
     for common in (1_000_000, 3, 0):
         got = {r["doc_id"]: r["score"] for r in domain_scores.domain_scores(docs, aim, common=common).collect()}
         assert len(got) == len(texts) and all(got[k] is None if w is None else abs(got[k] - w) < 1e-9 for k, w in enumerate(want))
     assert domain_scores.domain_scores(docs.limit(0), aim.limit(0)).count() == 0
-    assert domain_scores.domain_scores(docs, aim.limit(0)).where("score is not null").count() == 5
+    assert domain_scores.domain_scores(docs, aim.limit(0)).where("score is not null").count() == 7
 
 
-def test_domain_scores_see_the_order_of_words(spark):
+def test_domain_scores_see_the_order_of_words_and_every_script(spark):
     rng = np.random.default_rng(4)
     common = "the of and to in is it was for on are with as be at by had not but from they this have or one you were all her she".split()
-    for words, gap in ((common, " "),):
+    for words, gap in ((common, " "), (list("天地人日月山水火木金土石田力大小中上下左右手足口目耳心王玉花"), "")):
         passages = [list(rng.choice(words, 30)) for _ in range(5)]
         texts = [gap.join(p) for p in passages] + [gap.join(rng.permutation(p)) for p in passages for _ in range(5)]
         docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
