@@ -188,16 +188,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     runs = write_table(_counts(sample, True), "toxicity_runs")
     # a run of no meaning is this often in toxic documents alone with a chance under one in a hundred
     least = max(3, math.ceil(math.log(100 * max(runs.count(), 1)) / -math.log(share)))
-    telling = {r["word"] for r in runs.where((F.col("toxic") >= least) & (F.col("clean") <= 0.02 * F.col("toxic")))
+    # some documents quote an insult or have the wrong label
+    seldom_clean = F.col("clean") <= 0.02 * F.col("toxic")
+    telling = {r["word"] for r in runs.where((F.col("toxic") >= least) & seldom_clean)
                .orderBy(F.desc("toxic"), "word").limit(2000).collect()}
+    if not telling or not counts.get(0):
+        return nothing
     words = write_table(_counts(sample, False).where("word != ''"), "toxicity_words")
     order = F.xxhash64("word")
     holds = F.arrays_overlap(F.transform(F.sequence(F.lit(1), F.greatest(F.length("word") - (RUN - 2), F.lit(1))),
                                          lambda k: F.substring(F.concat(F.lit("^"), "word"), k, F.lit(RUN))), F.array(*map(F.lit, sorted(telling))))
-    toxic = words.where("clean = 0").where(holds).orderBy(F.desc("toxic"), order).limit(MOST_WORDS // 4).collect() if telling else []
-    if not toxic or not counts.get(0):
+    toxic = words.where(holds & seldom_clean).orderBy(F.desc("toxic"), order).limit(MOST_WORDS // 4).collect()
+    if not toxic:
         return nothing
-    clean = [r["word"] for r in words.where("clean > 0").orderBy(order).limit(MOST_WORDS // 2).collect()]
+    # words with a telling run that toxic documents hold more often are no examples of clean ones
+    harmless = words.where("clean > 0").where(~(holds & (F.col("toxic") > F.col("clean"))))
+    clean = [r["word"] for r in harmless.orderBy(order).limit(MOST_WORDS // 2).collect()]
     rng = np.random.default_rng(42)
     insults = [r["word"] for r in toxic] + [_disguised(r["word"], rng) for r in toxic for _ in range(2)]
     often = np.sqrt([r["toxic"] for r in toxic])
@@ -207,7 +213,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         weights = np.concatenate([often, np.full(len(clean), often.mean())])
         model = ToxicityModel(*_fit_words(both, np.repeat([1, 0], [len(insults), len(clean)]), weights, rng))
         if step < ROUNDS:
-            worst = _valued(words.where("clean > 0"), model).orderBy(F.desc("value"), "word").limit(MOST_WORDS // 4).collect()
+            worst = _valued(harmless, model).orderBy(F.desc("value"), "word").limit(MOST_WORDS // 4).collect()
             clean = list(dict.fromkeys([*clean, *(r["word"] for r in worst)]))
     tops = _tops(sample, model).collect()
     x, y = np.array([[r["top"]] for r in tops]), np.array([float(r["toxic"]) for r in tops])

@@ -88,6 +88,21 @@ def test_toxicity_on_held_out_and_disguised_insults(spark, odd_documents):
     assert {0 <= r["score"] < 0.5 for r in toxicity.toxicity_scores(odd_documents, none).collect()} == {True}
 
 
+def _made_up_documents(spark, pick, n=1200):
+    """Documents of made-up words, every fourth toxic, with one word chosen by ``pick``; and their labels."""
+    rng = np.random.default_rng(5)
+    word = lambda: "".join(rng.choice(["ta", "ri", "mo", "sel", "an", "du", "ke"], rng.integers(1, 5)))
+    rows = [(k, " ".join([*(word() for _ in range(30)), pick(k, word)]), int(k % 4 == 0)) for k in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return docs.drop("toxic"), docs.drop("text")
+
+
+def test_toxicity_learns_insults_that_some_clean_documents_quote(spark):
+    docs, labels = _made_up_documents(spark, lambda k, word: "blorgface" if k % 4 == 0 or k in (1, 401, 801) else word())
+    scores = toxicity.fit_toxicity(docs, labels).scores(["ta ri blorgface mo", "ta ri mo"], {})
+    assert scores[0] > 0.5 > scores[1]
+
+
 def _plain_scores(target, texts, d=0.5):
     grams = lambda t: list(zip(["", *t], [*t, ""])) if t else []
     pairs = [Counter(g for t in corpus for g in grams(t)) for corpus in (target, texts)]
