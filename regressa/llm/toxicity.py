@@ -87,6 +87,10 @@ class ToxicityModel:
         value = np.bincount(row, weights=weight * self.table[feature], minlength=len(parts)) + self.bias
         return np.maximum.reduceat(value, np.cumsum([0, *(len(s) for s in split[:-1])]))
 
+    def top_window(self, word: str) -> str:
+        parts = windows(word)
+        return parts[int(np.argmax(self.word_values(parts)))]
+
     def top_values(self, texts: list[str], known: dict[str, float]) -> np.ndarray:
         """The most toxic word of each text; ``known`` keeps values of words between calls."""
         out = []
@@ -147,6 +151,14 @@ def _disguised(word: str, rng: np.random.Generator) -> str:
     return "".join(c + (mark if rng.random() < 0.5 else "") for c in word[:-1]) + word[-1:]
 
 
+def _telling_window(word: str, telling: set[str], width: int = WIDTH) -> str:
+    """The window of a word that holds most of the telling runs, cut to ``width`` characters around the first of them."""
+    runs = lambda part: [k for k in range(len(part)) if part[k:k + RUN] in telling]
+    part = max(windows(word), key=lambda p: len(runs(p)))
+    start = min(max(min(runs(part), default=0) - RUN, 0), max(len(part) - width, 0))
+    return part[start:start + width]
+
+
 def _training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``text`` and ``toxic`` of a bounded sample of labelled documents; a document with both labels counts as the more frequent."""
     known = write_table(labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
@@ -203,18 +215,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return nothing
     # words with a telling run that toxic documents hold more often are no examples of clean ones
     harmless = words.where("clean > 0").where(~(holds & (F.col("toxic") > F.col("clean"))))
-    clean = [r["word"] for r in harmless.orderBy(order).limit(MOST_WORDS // 2).collect()]
+    clean = [windows(r["word"])[0] for r in harmless.orderBy(order).limit(MOST_WORDS // 2).collect()]
     rng = np.random.default_rng(42)
-    insults = [r["word"] for r in toxic] + [_disguised(r["word"], rng) for r in toxic for _ in range(2)]
+    # a disguise at most doubles the length, so half a window still fits
+    insults = [_telling_window(r["word"], telling) for r in toxic]
+    insults += [_disguised(_telling_window(r["word"], telling, WIDTH // 2), rng) for r in toxic for _ in range(2)]
     often = np.sqrt([r["toxic"] for r in toxic])
     often = np.concatenate([often, np.repeat(often, 2) / 4])
     for step in range(ROUNDS + 1):
-        both = [windows(w)[0] for w in insults + clean]
         weights = np.concatenate([often, np.full(len(clean), often.mean())])
-        model = ToxicityModel(*_fit_words(both, np.repeat([1, 0], [len(insults), len(clean)]), weights, rng))
+        model = ToxicityModel(*_fit_words(insults + clean, np.repeat([1, 0], [len(insults), len(clean)]), weights, rng))
         if step < ROUNDS:
             worst = _valued(harmless, model).orderBy(F.desc("value"), "word").limit(MOST_WORDS // 4).collect()
-            clean = list(dict.fromkeys([*clean, *(r["word"] for r in worst)]))
+            clean = list(dict.fromkeys([*clean, *(model.top_window(r["word"]) for r in worst)]))
     tops = _tops(sample, model).collect()
     x, y = np.array([[r["top"]] for r in tops]), np.array([float(r["toxic"]) for r in tops])
     slope, model.intercept = fit_logistic(x, y, l2=1e-5, steps=1500)

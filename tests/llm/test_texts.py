@@ -103,6 +103,17 @@ def test_toxicity_learns_insults_that_some_clean_documents_quote(spark):
     assert scores[0] > 0.5 > scores[1]
 
 
+def test_toxicity_learns_from_the_telling_part_of_long_words(spark):
+    start = "tarimoselandukemotariselanduke"
+    def pick(k, word):
+        return "blorgface" if k % 4 == 0 else f"{start}/glorgfacet" if k % 4 == 1 else word()
+    scores = toxicity.fit_toxicity(*_made_up_documents(spark, pick)).scores(["ta blorgface", f"ta {start}/glorgfacet"], {})
+    assert scores[0] > 0.5 > scores[1]
+    late = lambda k, word: f"{''.join(word() for _ in range(12))[:26].ljust(26, 'a')}zwackhead" if k % 4 == 0 else word()
+    scores = toxicity.fit_toxicity(*_made_up_documents(spark, late)).scores(["ta zwackhead", f"ta {start}"], {})
+    assert scores[0] > 0.5 > scores[1]
+
+
 def _plain_scores(target, texts, d=0.5):
     grams = lambda t: list(zip(["", *t], [*t, ""])) if t else []
     pairs = [Counter(g for t in corpus for g in grams(t)) for corpus in (target, texts)]
