@@ -1,11 +1,10 @@
 """Wide survey designs: dense numeric block plus one-hot dummies kept as level positions.
 
-A form's design row has a handful of dense values and, per categorical column,
-at most one dummy equal to 1. Cross-products are therefore summed sparsely on
-executors (only the pairs a row touches) and combined by Spark's partial
-aggregation; the driver receives only the non-zero cells. Scoring many models at
-once runs per Arrow batch, with NumPy gathers for the dummy coefficients, and
-returns only per-model partial sums.
+A form's design row has a handful of dense values and, per categorical column, at most one dummy equal
+to 1. Cross-products are therefore summed sparsely on executors (only the pairs a row touches), and the
+sums stay sparse. Features are known by their place: dense ones first, then the dummies of each column.
+Their names are a table, as their number follows the data. Scoring many models at once runs per Arrow
+batch, with NumPy gathers for the dummy coefficients, and returns only per-model partial sums.
 """
 
 from __future__ import annotations
@@ -15,13 +14,24 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regressa.functions.shipping import ship_by_value
 
-from regressa.functions.moments import Moments
-from regressa.operators.preprocess import SurveyState, inverse_target
+from regressa.functions.wide_moments import Cells, WideMoments
+from regressa.operators.preprocess import BROADCAST_BYTES, SurveyState, inverse_target
+from regressa.session import shared_dir
+
+#: Coefficients that one pass of scoring carries to the tasks.
+SCORED_AT_ONCE = 16_000_000
+#: Dummies of a column that meet a form in one group of the join.
+FEATURE_BLOCK = 4096
+
+
+def vector(values) -> Column:
+    """A constant array of numbers, one literal however long it is."""
+    return F.split(F.lit(",".join(map(repr, np.asarray(values, dtype=float).tolist()))), ",").cast("array<double>")
 
 
 @dataclass
@@ -52,8 +62,44 @@ class Design:
         return out
 
     @property
-    def names(self):
-        return self.dense_names + self.state.dummy_names
+    def width(self) -> int:
+        return self.n_dense + self.state.n_dummies
+
+    @property
+    def features(self) -> range:
+        return range(self.width)
+
+    def feature_table(self, spark: SparkSession) -> DataFrame:
+        """``place`` and ``feature`` (name) of every feature; dummies also have their ``column`` and ``position``."""
+        dense = spark.createDataFrame(list(enumerate(self.dense_names)), "place int, feature string").selectExpr(
+            "*", "CAST(NULL AS INT) AS column", "CAST(NULL AS INT) AS position")
+        if self.state.levels is None:
+            return dense
+        of_column = lambda values: F.get(F.array(*[F.lit(v) for v in values]), F.col("column"))
+        return dense.unionByName(self.state.levels.where("position > 0").select(
+            (of_column([self.n_dense + start - 1 for start in self.state.offsets]) + F.col("position")).alias("place"),
+            F.concat(of_column(self.state.categorical), F.lit("_"), F.col("level")).alias("feature"), "column", "position"))
+
+    def feature_names(self, spark: SparkSession, places) -> dict:
+        """Names of a few features by place."""
+        wanted = sorted({int(k) for k in places})
+        return {r["place"]: r["feature"] for r in self.feature_table(spark).where(F.col("place").isin(wanted)).collect()}
+
+    def dummy_values(self, frame: DataFrame, *keep: str) -> DataFrame:
+        """``keep``, ``place``, ``feature`` and ``value`` (0 or 1) of every dummy for every row of a design frame."""
+        features = self.feature_table(frame.sparkSession).where("column IS NOT NULL").withColumn("block", F.expr(f"position div {FEATURE_BLOCK}"))
+        side = F.broadcast(features) if sum(self.state.level_bytes) <= BROADCAST_BYTES else features
+        answers = F.array(*[F.struct(F.lit(i).alias("column"), F.lit(size // FEATURE_BLOCK).cast("long").alias("last"), F.col(f"c{i}").alias("answer"))
+                            for i, size in enumerate(self.sizes)])
+        rows = frame.select(*keep, F.explode(answers).alias("a")).select(
+            *keep, "a.column", "a.answer", F.explode(F.sequence(F.lit(0).cast("long"), F.col("a.last"))).alias("block"))
+        return rows.join(side, ["column", "block"]).select(*keep, "place", "feature", (F.col("position") == F.col("answer")).cast("double").alias("value"))
+
+    def values(self, frame: DataFrame, *keep: str) -> DataFrame:
+        """``keep``, ``place``, ``feature`` and ``value`` of every feature for every row of a design frame."""
+        dense = F.array(*[F.struct(F.lit(k).alias("place"), F.lit(name).alias("feature"), F.col(f"d{k}").alias("value"))
+                          for k, name in enumerate(self.dense_names)])
+        return frame.select(*keep, F.inline(dense)).unionByName(self.dummy_values(frame, *keep))
 
     @property
     def n_dense(self):
@@ -65,7 +111,7 @@ class Design:
 
     @property
     def sizes(self):
-        return [len(self.state.vocab[c]) for c in self.state.categorical]
+        return self.state.sizes
 
     def frame(self, encoded: DataFrame, keep=()) -> DataFrame:
         """Select kept columns, dense values d0.., positions c0.., z and cost from an encoded frame."""
@@ -85,15 +131,14 @@ class Design:
         for k in range(self.n_dense):
             if coef[1 + k] != 0:
                 expr = expr + F.lit(float(coef[1 + k])) * F.col(f"d{k}")
-        off = 1 + self.n_dense
-        for i, size in enumerate(self.sizes):
-            part = coef[off: off + size - 1]
-            off += size - 1
-            if size <= 1 or not np.any(part != 0):
-                continue
-            arr = F.array(F.lit(0.0), *[F.lit(float(v)) for v in part])
-            pos = F.col(f"c{i}")
-            expr = expr + F.when(pos >= 0, F.element_at(arr, pos + 1)).otherwise(F.lit(0.0))
+        dummies = coef[1 + self.n_dense:]
+        if not np.any(dummies):
+            return expr
+        values = vector(dummies)
+        for i, (size, start) in enumerate(zip(self.sizes, self.state.offsets)):
+            if size > 1 and np.any(dummies[start:start + size - 1]):
+                at = F.col(f"c{i}")
+                expr = expr + F.when(at > 0, F.get(values, at + F.lit(start - 1))).otherwise(F.lit(0.0))
         return expr
 
     def spending_expr(self, coef) -> Column:
@@ -112,8 +157,8 @@ def _batch_arrays(batch, n_dense, n_codes, offset_cols=1):
 
 
 def design_moments(frame: DataFrame, design: Design, group_col: str | None = None, chunk: int = 4096,
-                   target: str = "z", shift: float | None = None):
-    """Moments over the design names plus the target (log target 'z' or raw 'cost'), per group.
+                   target: str = "z", shift: float | None = None, local_cells: int | None = None) -> dict:
+    """``WideMoments`` of the design's features and the target (log target 'z' or raw 'cost'), per group.
 
     ``frame`` comes from :meth:`Design.frame` with the group column kept. The target
     is shifted by ``shift`` (default: the training mean of z) before products are taken.
@@ -159,29 +204,13 @@ def design_moments(frame: DataFrame, design: Design, group_col: str | None = Non
     cols = [f"d{k}" for k in range(q)] + [f"c{i}" for i in range(ncode)]
     src = frame.select(gcol.alias("_g"), *cols, F.col(target).alias("z"), "cost")
     parts = src.mapInArrow(run, "key long, value double")
-    summed = parts.groupBy("key").agg(F.sum("value").alias("value")).toPandas()
-    keys = summed["key"].to_numpy().astype(np.int64)
-    vals = summed["value"].to_numpy()
-    gs, rest = np.divmod(keys, P * P)
-    ii, jj = np.divmod(rest, P)
-    names = design.names + [target]
-    out = {}
-    for gv in np.unique(gs):
-        sel = gs == gv
-        m = np.zeros((P, P))
-        m[ii[sel], jj[sel]] = vals[sel]
-        m = m + np.triu(m, 1).T
-        n = int(round(m[0, 0]))
-        key = None if group_col is None else int(gv)
-        if n == 0:
-            continue
-        s = m[0, 1:]
-        mean_shifted = s / n
-        cross = m[1:, 1:] - n * np.outer(mean_shifted, mean_shifted)
-        mean = mean_shifted.copy()
-        mean[-1] += shift
-        out[key] = Moments(names, n, mean, cross)
-    return out
+    place = lambda divisor: F.expr(f"key div {divisor}")
+    shared_dir(frame.sparkSession)
+    table = parts.groupBy("key").agg(F.sum("value").alias("value")).select(
+        place(P * P).alias("g"), (place(P) % P).alias("i"), (F.col("key") % P).alias("j"), "value").checkpoint()
+    cells = Cells(table, P, local_cells)
+    groups = cells.groups()
+    return {None if group_col is None else int(g): WideMoments(cells, [g], shift) for g in groups}
 
 
 def merge_all(parts):
@@ -202,6 +231,14 @@ def score_many(frame: DataFrame, design: Design, models: np.ndarray, assign: dic
     q, ncode = design.n_dense, design.n_codes
     models = np.asarray(models, dtype=float)
     K = models.shape[0]
+    step = max(1, SCORED_AT_ONCE // models.shape[1])
+    if K > step:
+        parts = []
+        for k in range(0, K, step):
+            here = {g: [i - k for i in ids if k <= i < k + step] for g, ids in assign.items()}
+            part = score_many(frame, design, models[k:k + step], here, group_col, label_shift)
+            parts.append(part.assign(model=part["model"] + k))
+        return pd.concat(parts, ignore_index=True)
     b0 = models[:, 0]
     bd = models[:, 1:1 + q].T
     cats = []

@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regressa.functions import solvers
+from regressa.functions import solvers, wide_solvers
 from regressa.functions.moments import moments
 from regressa.functions.ranking import DEFAULT_SEED, exact_quantiles, kfold
-from regressa.operators.design import Design, design_moments, merge_all, score_many, spending_metrics
+from regressa.operators.design import Design, design_moments, merge_all, score_many, spending_metrics, vector
 from regressa.operators.preprocess import encode, fit_state, inverse_target, present
 from regressa.operators.validation import squared_error_from_moments, summarize
 from regressa.plans.survey_prep import split_forms, train_forms
@@ -54,20 +54,9 @@ def _fitted_design(spark, data_dir, degree=1):
     return forms, state, design, frame
 
 
-def _coef_ols(m, design):
-    sol = solvers.least_norm(m, design.names, "z")
-    return sol.coef
-
-
-def _coef_ridge(m, design, lam, target="z"):
-    sol = solvers.ridge(m, design.names, target, lam)
-    return sol.coef
-
-
-def _coef_enet(m, design, alpha, l1_ratio, tol=1e-9):
+def _coef_enet(m, alpha, l1_ratio, tol=1e-9):
     lam1, lam2 = solvers.enet_penalties(m.n, alpha, l1_ratio)
-    coefs, _ = solvers.enet_grid(m, design.names, "z", [lam1], [lam2], tol=tol)
-    return coefs[0]
+    return wide_solvers.elastic_net(m, lam1, lam2, tol)[0]
 
 
 def _score_frame(design, coef, frame):
@@ -80,42 +69,34 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of log spending on all training forms, scoring every test form."""
     forms, state, design, frame = _fitted_design(spark, data_dir)
     m = design_moments(frame, design)[None]
-    coef = _coef_ols(m, design)
+    coef = wide_solvers.least_squares(m)
     test = design.frame(encode(read_test(spark, data_dir), state), keep=(ID_COL,))
     return _score_frame(design, coef, test)
 
 
-def _terms(design):
-    return ["intercept"] + design.names
-
-
 def coef_importance(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Top terms by absolute coefficient for OLS and ridge (lambda 10), intercept included."""
     _, _, design, frame = _fitted_design(spark, data_dir)
     m = design_moments(frame, design)[None]
-    rows = []
-    for name, coef in (("ols", _coef_ols(m, design)), ("ridge", _coef_ridge(m, design, 10.0))):
-        rows += importance_rows(name, _terms(design), coef, top)
-    return spark.createDataFrame(rows, "model string, rank int, term string, coefficient double, abs_coefficient double")
-
-
-def importance_rows(model, terms, coef, top):
-    order = sorted(range(len(terms)), key=lambda i: (-abs(coef[i]), i))[:top]
-    return [(model, r + 1, terms[i], float(coef[i]), float(abs(coef[i]))) for r, i in enumerate(order)]
+    found = []
+    for name, coef in (("ols", wide_solvers.least_squares(m)), ("ridge", wide_solvers.ridge(m, [10.0])[0])):
+        order = np.lexsort((np.arange(len(coef)), -np.abs(coef)))[:top]
+        found += [(name, rank + 1, int(i) - 1, float(coef[i])) for rank, i in enumerate(order)]
+    names = design.feature_names(spark, [place for *_, place, _ in found]) | {-1: "intercept"}
+    return spark.createDataFrame([(model, rank, names[place], value, abs(value)) for model, rank, place, value in found],
+                                 "model string, rank int, term string, coefficient double, abs_coefficient double")
 
 
 def coef_comparison(spark: SparkSession, data_dir: str, alpha: float = 0.00215, l1_ratio: float = 0.5) -> DataFrame:
     """OLS and elastic-net coefficients side by side, ordered by elastic-net magnitude."""
     _, _, design, frame = _fitted_design(spark, data_dir)
     m = design_moments(frame, design)[None]
-    ols = _coef_ols(m, design)
-    enet = _coef_enet(m, design, alpha, l1_ratio)
-    names = design.names
-    order = sorted(range(len(names)), key=lambda i: (-abs(enet[i + 1]), i))
-    rank = {i: r + 1 for r, i in enumerate(order)}
-    rows = [(names[i], float(ols[i + 1]), float(enet[i + 1]), bool(abs(enet[i + 1]) <= NONZERO), rank[i])
-            for i in range(len(names))]
-    return spark.createDataFrame(rows, "term string, ols double, enet double, dropped boolean, rank int")
+    ols, enet = wide_solvers.least_squares(m)[1:], _coef_enet(m, alpha, l1_ratio)[1:]
+    rank = np.empty(len(enet), dtype=np.int32)
+    rank[np.lexsort((np.arange(len(enet)), -np.abs(enet)))] = np.arange(1, len(enet) + 1)
+    fits = spark.createDataFrame(pd.DataFrame({"place": np.arange(len(enet), dtype=np.int32), "ols": ols, "enet": enet, "rank": rank}))
+    return design.feature_table(spark).join(fits, "place").select(
+        F.col("feature").alias("term"), "ols", "enet", (F.abs("enet") <= NONZERO).alias("dropped"), F.col("rank").cast("int").alias("rank"))
 
 
 # ---------------------------------------------------------------- explanations
@@ -123,56 +104,24 @@ def coef_comparison(spark: SparkSession, data_dir: str, alpha: float = 0.00215,
 def _shap_model(spark, data_dir, lam=100.0):
     forms, state, design, frame = _fitted_design(spark, data_dir)
     m = design_moments(frame, design, target="cost", shift=None)[None]
-    coef = _coef_ridge(m, design, lam, target="cost")
+    coef = wide_solvers.ridge(m, [lam])[0]
     means = m.mean[:-1]
     base = float(coef[0] + coef[1:] @ means)
     return design, frame, coef, means, base, m
 
 
-def _phi_struct(design, coef, means):
-    """Array of (feature, phi, position) structs for every design feature of a row."""
-    names = design.names
-    parts = []
-    for k in range(design.n_dense):
-        parts.append(F.array(F.struct(F.lit(names[k]).alias("feature"),
-                                      (F.lit(float(coef[1 + k])) * (F.col(f"d{k}") - F.lit(float(means[k])))).alias("phi"),
-                                      F.lit(k).alias("pos"))))
-    off = design.n_dense
-    for i, size in enumerate(design.sizes):
-        if size <= 1:
-            continue
-        idx = list(range(off, off + size - 1))
-        off += size - 1
-        b = F.array(*[F.lit(float(coef[1 + j])) for j in idx])
-        mu = F.array(*[F.lit(float(means[j])) for j in idx])
-        nm = F.array(*[F.lit(names[j]) for j in idx])
-        pos = F.col(f"c{i}")
-        start = idx[0]
-        parts.append(F.transform(F.sequence(F.lit(1), F.lit(size - 1)), _phi_entry(nm, b, mu, pos, start)))
-    return F.flatten(F.array(*parts))
-
-
-def _phi_entry(nm, b, mu, pos, start):
-    def entry(k):
-        x = F.when(pos == k, F.lit(1.0)).otherwise(F.lit(0.0))
-        return F.struct(F.element_at(nm, k).alias("feature"),
-                        (F.element_at(b, k) * (x - F.element_at(mu, k))).alias("phi"),
-                        (k - 1 + start).alias("pos"))
-    return entry
-
-
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per form and feature: phi = beta_j (x_ij - background mean_j) of a ridge spending model."""
     design, frame, coef, means, base, _ = _shap_model(spark, data_dir)
-    pred = design.linear_expr(coef)
-    return frame.select(ID_COL, pred.alias("prediction"), F.explode(_phi_struct(design, coef, means)).alias("t")).select(
-        ID_COL, "t.feature", "t.phi", F.lit(base).alias("base_value"), "prediction")
+    rows = design.values(frame.withColumn("prediction", design.linear_expr(coef)), ID_COL, "prediction")
+    at = lambda values: F.get(vector(values), F.col("place"))
+    return rows.select(ID_COL, "feature", (at(coef[1:]) * (F.col("value") - at(means))).alias("phi"), F.lit(base).alias("base_value"), "prediction")
 
 
 def _mean_abs_phi(design, frame, coef, means, m):
     """mean |phi_j| = |beta_j| * mean |x_j - mean_j|; for a 0/1 dummy that mean is 2p(1 - p)."""
     q = design.n_dense
-    mad = np.zeros(len(design.names))
+    mad = np.zeros(design.width)
     if q:
         r = frame.agg(*[F.avg(F.abs(F.col(f"d{k}") - F.lit(float(means[k])))).alias(f"a{k}") for k in range(q)]).first()
         for k in range(q):
@@ -186,7 +135,8 @@ def shap_importance(spark: SparkSession, data_dir: str, top: int = 20) -> DataFr
     design, frame, coef, means, base, m = _shap_model(spark, data_dir)
     score = _mean_abs_phi(design, frame, coef, means, m)
     order = sorted(range(len(score)), key=lambda i: (-score[i], i))[:top]
-    return spark.createDataFrame([(r + 1, design.names[i], float(score[i])) for r, i in enumerate(order)],
+    names = design.feature_names(spark, order)
+    return spark.createDataFrame([(r + 1, names[i], float(score[i])) for r, i in enumerate(order)],
                                  "rank int, feature string, mean_abs_phi double")
 
 
@@ -202,12 +152,12 @@ def shap_waterfall(spark: SparkSession, data_dir: str, top: int = 20, show: int
              ("high", scored.orderBy(F.col("_pred").desc(), F.col(ID_COL).asc()).limit(1))]
     rows = []
     q = design.n_dense
-    offsets = np.cumsum([0] + [s - 1 for s in design.sizes])[:-1]
+    offsets, names = design.state.offsets, design.feature_names(spark, top_idx)
     for which, df in picks:
         r = df.first()
         if r is None:
             continue
-        x = np.zeros(len(design.names))
+        x = np.zeros(design.width)
         for k in range(q):
             x[k] = r[f"d{k}"]
         for i in range(design.n_codes):
@@ -220,7 +170,7 @@ def shap_waterfall(spark: SparkSession, data_dir: str, top: int = 20, show: int
         run = base
         for pos, j in enumerate(chosen):
             run += phi[j]
-            rows.append((which, r[ID_COL], pos + 1, design.names[j], float(phi[j]), float(run), base, float(r["_pred"])))
+            rows.append((which, r[ID_COL], pos + 1, names[j], float(phi[j]), float(run), base, float(r["_pred"])))
     return spark.createDataFrame(rows, "which string, ID string, position int, feature string, phi double, "
                                        "running double, base_value double, prediction double")
 
@@ -250,7 +200,7 @@ def ridge_cv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     lams = [float(c["alpha"]) for c in cands]
     models, assign = [], {}
     for f in sorted(by_fold):
-        coefs = solvers.ridge_grid(total.minus(by_fold[f]), design.names, "z", lams)
+        coefs = wide_solvers.ridge(total.minus(by_fold[f]), lams)
         assign[f] = list(range(len(models), len(models) + len(lams)))
         models.extend(coefs)
     sums = score_many(frame, design, np.array(models), assign, "fold")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from regressa.functions.ranking import DEFAULT_SEED, hash_rank, row_hash
 from regressa.operators.design import Design
 from regressa.operators.preprocess import (
-    SurveyState, category_value, encode, fit_state, inverse_target, log_target, present,
+    category_value, encode, fit_levels, fit_state, inverse_target, log_target, present,
 )
 from regressa.session import new_output_dir
 from regressa.sources.survey import (
@@ -87,10 +87,9 @@ def impute_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted training levels per categorical column with form counts; position 0 is dropped."""
-    _, state = fitted_state(spark, data_dir)
-    rows = [(c, lvl, i, i == 0, state.counts[c][i]) for c in CATEGORICAL_FEATURES
-            for i, lvl in enumerate(state.vocab[c])]
-    return spark.createDataFrame(rows, "column string, level string, position int, dropped boolean, n_forms bigint")
+    levels, *_ = fit_levels(train_forms(spark, data_dir), CATEGORICAL_FEATURES)
+    column = F.get(F.array(*[F.lit(c) for c in CATEGORICAL_FEATURES]), F.col("column"))
+    return levels.select(column.alias("column"), "level", "position", (F.col("position") == 0).alias("dropped"), "n_forms")
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,34 +101,14 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.select(ID_COL, F.explode(arr).alias("t")).select(ID_COL, "t.feature", "t.code")
 
 
-def _dummy_entry(names, pos):
-    def entry(k):
-        return F.struct(F.element_at(names, k).alias("feature"),
-                        F.when(pos == k, F.lit(1.0)).otherwise(F.lit(0.0)).alias("value"))
-    return entry
-
-
-def _dummy_rows(state: SurveyState):
-    """Per form: (feature, value) for every dummy of every categorical column."""
-    parts = []
-    for i, c in enumerate(state.categorical):
-        levels = state.vocab[c]
-        if len(levels) <= 1:
-            continue
-        names = F.array(*[F.lit(f"{c}_{lvl}") for lvl in levels[1:]])
-        parts.append(F.transform(F.sequence(F.lit(1), F.lit(len(levels) - 1)), _dummy_entry(names, F.col(f"c{i}"))))
-    return F.flatten(F.array(*parts)) if parts else F.array()
-
-
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 dummies against the training vocabulary, first level dropped, unseen gives zeros."""
     forms, test = _both(spark, data_dir)
     state = fit_state(forms, numeric=[])
 
     def long(df, name):
-        enc = encode(df, state, keep=(ID_COL,), with_target=False)
-        return enc.select(F.lit(name).alias("dataset"), ID_COL, F.explode(_dummy_rows(state)).alias("t")).select(
-            "dataset", ID_COL, "t.feature", "t.value")
+        rows = Design(state).dummy_values(encode(df, state, keep=(ID_COL,), with_target=False), ID_COL)
+        return rows.select(F.lit(name).alias("dataset"), ID_COL, "feature", "value")
 
     return long(forms, "train").unionByName(long(test, "test"))
 
@@ -141,14 +120,8 @@ def target_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def design_long(design: Design, frame: DataFrame, dataset: str) -> DataFrame:
     """One row per form and design feature from a design frame."""
-    names = design.names
-    dense = [F.struct(F.lit(names[k]).alias("feature"), F.col(f"d{k}").alias("value")) for k in range(design.n_dense)]
-    dense_arr = F.array(*dense)
-    state = design.state
-    rows = F.concat(dense_arr, _dummy_rows(state))
-    tgt = F.col("z") if dataset == "train" else F.lit(None).cast("double")
-    return frame.select(F.lit(dataset).alias("dataset"), ID_COL, tgt.alias("target"), F.explode(rows).alias("t")).select(
-        "dataset", ID_COL, "t.feature", "t.value", "target")
+    target = F.col("z") if dataset == "train" else F.lit(None).cast("double")
+    return design.values(frame.withColumn("target", target), ID_COL, "target").select(F.lit(dataset).alias("dataset"), ID_COL, "feature", "value", "target")
 
 
 def survey_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:

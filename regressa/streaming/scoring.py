@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regressa.functions import solvers
+from regressa.functions import wide_solvers
 from regressa.operators.design import Design, design_moments
 from regressa.operators.preprocess import encode, fit_state, inverse_target
 from regressa.plans.survey_prep import train_forms
@@ -24,7 +24,7 @@ def frozen_model(spark: SparkSession, data_dir: str):
     state = fit_state(forms)
     design = Design(state)
     frame = design.frame(encode(forms, state), keep=(ID_COL,))
-    coef = solvers.least_norm(design_moments(frame, design)[None], design.names, "z").coef
+    coef = wide_solvers.least_squares(design_moments(frame, design)[None])
     return state, design, coef
 
 

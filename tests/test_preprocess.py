@@ -2,8 +2,10 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
-from regressa.operators.design import Design, design_moments
+from regressa.functions import wide_solvers
+from regressa.operators.design import Design, design_moments, merge_all
 from regressa.operators.preprocess import encode, fit_state, inverse_target
 
 NUM, CAT = ["nights"], ["purpose"]
@@ -15,34 +17,73 @@ def _train(spark, nights, purpose, cost):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def _levels(state):
+    """Levels of each column in the order of their positions."""
+    rows = sorted(map(tuple, state.levels.select("column", "position", "level").collect()))
+    return [[level for column, _, level in rows if column == i] for i in range(len(state.categorical))]
+
+
 def test_learned_state_median_and_levels(spark):
-    df = _train(spark, [1.0, 2.0, float("nan"), 4.0], ["holiday", "business", "holiday", None], [100.0, 200, 150, 300])
+    # made-up stays: an even and an odd number of known nights, and one party that gave no purpose
+    df = _train(spark, [3.0, 9.0, float("nan"), 12.0], ["study", "family", "study", None], [90.0, 410, 75, 260])
     st = fit_state(df, NUM, CAT, log_numeric=False, scale=False)
-    assert st.medians["nights"] == 2.0
-    assert st.vocab["purpose"] == ["Unknown", "business", "holiday"]
-    assert st.dummy_names == ["purpose_business", "purpose_holiday"]
-    df5 = _train(spark, [1.0, 2, float("nan"), 4, 5], ["holiday", "business", "holiday", "business", None],
-                 [100.0, 200, 150, 300, 250])
-    assert fit_state(df5, NUM, CAT, log_numeric=False, scale=False).medians["nights"] == 3.0
+    assert st.medians["nights"] == 9.0
+    assert _levels(st) == [["Unknown", "family", "study"]] and st.sizes == [3] and st.n_dummies == 2
+    names = {r["place"]: r["feature"] for r in Design(st).feature_table(spark).collect()}
+    assert names == {0: "nights", 1: "purpose_family", 2: "purpose_study"}
+    df5 = _train(spark, [3.0, 9, float("nan"), 12, 30], ["study", "family", "study", "family", None], [90.0, 410, 75, 260, 33])
+    assert fit_state(df5, NUM, CAT, log_numeric=False, scale=False).medians["nights"] == 10.5
 
 
 def test_transform_never_changes_state_and_unseen_gives_zeros(spark):
-    train = _train(spark, [1.0, 2, 3, 4, 5, 6], ["holiday", "business"] * 3, [100.0, 200, 150, 300, 250, 180])
+    train = _train(spark, [2.0, 4, 7, 8, 15, 21], ["study", "family"] * 3, [90.0, 410, 75, 260, 33, 500])
     st = fit_state(train, NUM, CAT, log_numeric=False, scale=True)
-    assert st.medians["nights"] == 3.5 and st.vocab["purpose"] == ["business", "holiday"]
-    before = (dict(st.medians), dict(st.means), dict(st.stds), {k: list(v) for k, v in st.vocab.items()})
-    score = spark.createDataFrame([("s1", float("nan"), "conference"), ("s2", 1e9, "holiday"), ("s3", None, None)],
+    assert st.medians["nights"] == 7.5 and _levels(st) == [["family", "study"]]
+    before = (dict(st.medians), dict(st.means), dict(st.stds), _levels(st))
+    score = spark.createDataFrame([("s1", float("nan"), "pilgrimage"), ("s2", 1e9, "study"), ("s3", None, None)],
                                   "ID string, nights double, purpose string")
     out = encode(score, st, with_target=False).toPandas().set_index("ID")
-    after = (dict(st.medians), dict(st.means), dict(st.stds), {k: list(v) for k, v in st.vocab.items()})
-    assert before == after
+    assert before == (dict(st.medians), dict(st.means), dict(st.stds), _levels(st))
     assert out.loc["s1", "c0"] == -1 and out.loc["s3", "c0"] == -1 and out.loc["s2", "c0"] == 1
-    assert np.isclose(out.loc["s1", "n0"], (3.5 - st.means["nights"]) / st.stds["nights"])
+    assert np.isclose(out.loc["s1", "n0"], (7.5 - st.means["nights"]) / st.stds["nights"])
     tr = encode(train, st).toPandas()
     assert np.isclose(tr.n0.mean(), 0, atol=1e-12) and np.isclose(tr.n0.std(ddof=0), 1)
     assert not out.isna().any().any() or out[["n0", "c0"]].notna().all().all()
 
 
+def test_joined_levels_equal_broadcast_ones(spark):
+    """Made-up answers: one frequent, many rare, some unseen in training and some missing."""
+    train = spark.range(6000).selectExpr("CAST(id AS STRING) AS ID", "CAST(id % 7 AS DOUBLE) AS nights",
+                                         "CASE WHEN id % 3 = 0 THEN 'often' WHEN id % 50 = 1 THEN NULL ELSE concat('answer ', id) END AS purpose", "1.0D AS total_cost")
+    st = fit_state(train, NUM, CAT)
+    score = train.unionByName(train.selectExpr("concat('new ', ID) AS ID", "nights", "concat(purpose, ' indeed') AS purpose", "total_cost"))
+    pairs = [{r["ID"]: r["c0"] for r in encode(score, st, broadcast_bytes=limit).select("ID", "c0").collect()} for limit in (0, 1 << 30)]
+    assert len(pairs[0]) == 12_000 and pairs[0] == pairs[1]
+    wanted = {level: k for k, level in enumerate(_levels(st)[0])}
+    assert all(pairs[0][r["ID"]] == wanted.get(r["purpose"] or "Unknown", -1) for r in score.collect())
+
+
+def test_sixty_thousand_levels(spark):
+    """A made-up survey in which most forms answer in their own words; their dummies fit those forms exactly."""
+    forms = spark.range(70_000).selectExpr(
+        "CAST(id AS STRING) AS ID", "CAST(id % 11 AS DOUBLE) AS nights",
+        "CASE WHEN id < 60000 THEN concat('own words ', id) ELSE concat('answer ', id % 4) END AS purpose",
+        "exp(8 + 0.1 * (id % 11) + 0.5 * (id % 4) + 0.01 * (id % 13)) AS total_cost").checkpoint()
+    st = fit_state(forms, NUM, CAT)
+    design = Design(st)
+    frame = design.frame(encode(forms, st, broadcast_bytes=0), keep=("ID",)).checkpoint()
+    assert st.sizes == [60_004] and design.width == 60_004
+    m = design_moments(frame, design)[None]
+    coef = wide_solvers.least_squares(m)
+    own = frame.where("CAST(ID AS INT) < 60000").agg({"ID": "count"}).first()[0]
+    worst = frame.select(F.abs(F.col("z") - design.linear_expr(coef)).alias("e"), F.col("ID").cast("int").alias("i")).where("i < 60000 AND c0 > 0").agg(F.max("e")).first()[0]
+    assert own == 60_000 and worst < 1e-6
+    # the other forms decide the slope, as in a fit without those of their own words
+    pdf = frame.where("CAST(ID AS INT) >= 60000").toPandas()
+    x = np.column_stack([pdf.d0] + [(pdf.c0 == k).astype(float) for k in range(4)])
+    assert np.isclose(coef[1], np.linalg.lstsq(x, pdf.z, rcond=None)[0][0], atol=1e-8)
+
+
 def test_missing_feature_column_raises(spark):
     train = _train(spark, [1.0, 2], ["a", "b"], [1.0, 2.0])
     st = fit_state(train, NUM, CAT)
@@ -78,13 +119,24 @@ def test_sparse_design_moments_match_dense(spark):
         m = design_moments(frame, design)[None]
         fr = frame.toPandas()
         dense = fr[[f"d{k}" for k in range(design.n_dense)]].to_numpy()
-        dums = []
-        for i, c in enumerate(st.categorical):
-            for lvl in range(1, len(st.vocab[c])):
-                dums.append((fr[f"c{i}"] == lvl).astype(float).to_numpy())
-        x = np.column_stack([dense] + dums + [fr.z.to_numpy()])
-        assert m.n == n
-        assert np.allclose(m.mean, x.mean(0), atol=1e-10)
-        xc = x - x.mean(0)
-        assert np.allclose(m.cross, xc.T @ xc, atol=1e-8)
-        assert m.names == design.names + ["z"]
+        dums = [(fr[f"c{i}"] == level).astype(float).to_numpy() for i, size in enumerate(st.sizes) for level in range(1, size)]
+        x = np.column_stack([dense] + dums)
+        xc, zc = x - x.mean(0), fr.z - fr.z.mean()
+        for local_cells in (None, 0):
+            m = design_moments(frame, design, local_cells=local_cells)[None]
+            assert m.n == n and m.width == design.width == x.shape[1]
+            assert np.allclose(m.mean, np.append(x.mean(0), fr.z.mean()), atol=1e-10)
+            assert np.allclose(m.times(np.eye(m.width)), xc.T @ xc, atol=1e-8)
+            assert np.allclose(m.block(np.arange(3)), (xc.T @ xc)[:3, :3], atol=1e-8)
+            assert np.allclose(m.xy, xc.T @ zc, atol=1e-8) and np.isclose(m.syy, zc @ zc)
+
+
+def test_groups_of_moments_add_up(spark):
+    df = spark.range(300).selectExpr("CAST(id AS STRING) AS ID", "sqrt(id) AS nights", "concat('p', id % 5) AS purpose", "id + 1.0D AS total_cost")
+    st = fit_state(df, NUM, CAT)
+    frame = Design(st).frame(encode(df, st), keep=("ID",)).selectExpr("*", "CAST(ID AS INT) % 3 AS fold").checkpoint()
+    by_fold, whole = design_moments(frame, Design(st), "fold"), design_moments(frame, Design(st))[None]
+    rest = merge_all(by_fold.values()).minus(by_fold[1])
+    alone = design_moments(frame.where("fold != 1"), Design(st))[None]
+    assert merge_all(by_fold.values()).n == whole.n == 300 and rest.n == alone.n == 200
+    assert np.allclose(rest.times(np.eye(rest.width)), alone.times(np.eye(rest.width)), atol=1e-8) and np.allclose(rest.mean, alone.mean)

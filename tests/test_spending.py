@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from regressa.functions.moments import Moments
+from regressa.functions.wide_moments import WideMoments
 from regressa.plans import spending, survey_models, survey_profile
 from regressa.plans.survey_prep import train_forms
 from regressa.sources.survey import CATEGORICAL_FEATURES, NUMERIC_FEATURES, import_survey_csv
@@ -65,8 +65,8 @@ def test_intervals_cover_held_out_forms(spark, sf0001):
 
 
 def test_caller_models_share_folds(spark, sf0001, forms):
-    def constant(m: Moments, names):
-        return np.concatenate([[m.mean[-1]], np.zeros(len(names))])
+    def constant(m: WideMoments, features):
+        return np.concatenate([[m.mean[-1]], np.zeros(len(features))])
 
     got = spending.workflow_cv(spark, sf0001, {"constant": constant, "ridge": spending.ridge_solver(1.0)}).toPandas()
     assert len(got) == 10 and got.groupby("model").n_test.sum().eq(len(forms)).all()

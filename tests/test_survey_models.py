@@ -5,15 +5,15 @@ import pandas as pd
 import pytest
 
 from regressa.operators import kernel as kr
-from regressa.operators.design import Design, design_moments, score_many, spending_metrics
+from regressa.operators.design import Design, score_many, spending_metrics
 from regressa.operators.preprocess import encode, fit_state
 from regressa.plans import survey_models, survey_prep
 
 
 def _dense(frame_pdf, design):
     cols = [frame_pdf[f"d{k}"].to_numpy() for k in range(design.n_dense)]
-    for i, c in enumerate(design.state.categorical):
-        for lvl in range(1, len(design.state.vocab[c])):
+    for i, size in enumerate(design.sizes):
+        for lvl in range(1, size):
             cols.append((frame_pdf[f"c{i}"] == lvl).astype(float).to_numpy())
     return np.column_stack(cols)
 
@@ -52,7 +52,6 @@ def test_shap_additivity(spark, sf0001):
 def test_score_many_matches_direct(spark, small):
     st, design, frame = small
     sdf = spark.createDataFrame(frame.assign(g=np.arange(len(frame)) % 3))
-    m = design_moments(sdf, design)[None]
     x = np.column_stack([np.ones(len(frame)), _dense(frame, design)])
     rng = np.random.default_rng(0)
     models = rng.normal(0, 0.01, (4, x.shape[1]))
