@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,7 +28,9 @@ from regressa.session import read_table
 CAPACITY = 2048
 OPEN_SEQUENCES = 1024
 #: Tokens that one task packs.
-GROUP_TOKENS = 200_000_000
+GROUP_TOKENS = 20_000_000
+#: Blanks in a row from which on the slow encoder takes a text; the fast one fails near a million.
+LONG_BLANKS = 100_000
 END_OF_DOCUMENT = 0
 
 #: Words, numbers, punctuation and blanks, as the vocabulary was built on.
@@ -44,9 +47,20 @@ def encoder(folder: str | None = None):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": 50256})
 
 
+@lru_cache(maxsize=2)
+def slow_encoder(folder: str | None = None):
+    """The same vocabulary from its tokenizer file, which has no limit on the length of a run of blanks."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def token_ids(text: str, folder: str | None = None) -> np.ndarray:
     """Ids of a whole text and the id that ends a document."""
-    ids = encoder(folder).encode_to_numpy(text, allowed_special="all")
+    if len(text) > LONG_BLANKS and re.search(rf"\s{{{LONG_BLANKS}}}", text):
+        ids = slow_encoder(folder).encode(text, add_special_tokens=False).ids
+    else:
+        ids = encoder(folder).encode_to_numpy(text, allowed_special="all")
     return np.append(ids, END_OF_DOCUMENT).astype("<u4")
 
 
@@ -145,7 +159,7 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, open_sequences: in
     """
     pieces = write_table(document_pieces(docs, capacity, tokenizer_dir), "packing")
     tokens = pieces.agg(F.sum("length")).first()[0] or 0
-    order = F.xxhash64("doc_id", "piece")
+    order = F.xxhash64("doc_id", "piece", "ids_crc32")
 
     def run(batches):
         group = TaskContext.get().partitionId() << 40

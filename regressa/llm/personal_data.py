@@ -188,13 +188,14 @@ def personal_data(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind, as in ``<EMAIL>``; ``n_chars``, if there, follows.
 
-    Kinds are replaced one after the other, exact forms first, so looser ones can't cut into them.
-    Null texts stay null.
+    Patterns are replaced one after the other. E-mail addresses come first, as they may hold numbers that
+    look like other kinds, and exact forms come before looser ones. Null texts stay null. Repeated rows are
+    treated alike, and an empty table gives an empty result.
     """
     classifier = fit_classifier(write_table(proposed_spans(docs), "personal_spans").where("pattern is not null"))
     text = F.col("text")
     out = docs
-    for pattern in PATTERNS:
+    for pattern in sorted(PATTERNS, key=lambda p: p[0] != "email"):
         name, kind = pattern[:2]
         pieces, found = _split_text(text, pattern)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from regressa.llm.components import connected_components
 from regressa.llm.near_links import links, split_cells
-from regressa.llm.shared import document_bytes, small_side, write_table
+from regressa.llm.shared import document_bytes, small_side, text_of, write_table
 from regressa.session import read_table
 
 SHINGLE_WORDS = 4
@@ -151,6 +151,20 @@ def near_fingerprints(distinct: DataFrame, distance: int = DISTANCE) -> DataFram
             .applyInArrow(linked, "a long, b long"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of each row, and the group (``root``) and ``component_id`` of each fingerprint."""
+    prints = write_table(fingerprints(docs, shingle_words), "fingerprints")
+    distinct = write_table(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
+    roots = connected_components(near_fingerprints(distinct, distance))
+    rooted = distinct.join(roots.withColumnRenamed("node", "bits"), "bits")
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = write_table(
+        distinct.join(rooted.select("bits", "root"), "bits", "left").join(least, "root", "left")
+        .select("bits", F.coalesce("root", "bits").alias("root"),
+                F.when(F.col("root").isNull(), F.col("first_id")).otherwise(F.col("component_id")).alias("component_id")), "fingerprint_groups")
+    return prints, small_side(groups, 48)
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row of ``docs``.
 
@@ -159,32 +173,28 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance
     linked like others. Equal fingerprints are compared once. Rows without an id count in links but
     never name a component, unless no row of it has an id; then it is null.
     """
-    prints = write_table(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = write_table(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    roots = connected_components(near_fingerprints(distinct, distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "bits"), "bits")
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = write_table(
-        distinct.join(rooted.select("bits", "root"), "bits", "left").join(least, "root", "left")
-        .select("bits", F.when(F.col("root").isNull(), F.col("first_id")).otherwise(F.col("component_id")).alias("component_id")), "fingerprint_groups")
-    return prints.join(small_side(groups, 40), "bits").select(
+    prints, groups = _grouped(docs, shingle_words, distance)
+    return prints.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that with the smallest id.
 
-    Rows without an id stay, as nothing tells them apart. Of rows that repeat an id one stays, the
-    first in the order of their text.
+    Rows without an id stay, as nothing tells them apart. Rows that repeat an id are judged by their own
+    texts: each belongs to the group of its text, and if several share the smallest id of a group, one
+    stays. An empty table gives an empty result.
     """
-    groups = simhash_groups(docs, **options)
-    ids = write_table(groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
+    prints, groups = _grouped(docs, shingle_words, distance)
+    ids = write_table(prints.join(groups, "bits").groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
                       .where("doc_id is not null and (rows > 1 or component_id != doc_id)"), "repeated_documents")
-    gone, again = ids.where("component_id != doc_id"), ids.where("component_id = doc_id")
-    single = docs.join(small_side(ids, 32).select("doc_id"), "doc_id", "left_anti")
-    first = (docs.join(small_side(again, 32).select("doc_id"), "doc_id", "left_semi")
-             .groupBy("doc_id").agg(F.min(F.struct("text", *[c for c in docs.columns if c not in ("doc_id", "text")])).alias("_row")))
-    return single.select(*docs.columns).unionByName(first.select("doc_id", "_row.*").select(*docs.columns))
+    single = docs.join(small_side(ids, 32).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    again = (docs.join(small_side(ids.where("rows > 1"), 32).select("doc_id"), "doc_id", "left_semi")
+             .select(F.xxhash64("doc_id", text_of()).alias("key"), F.struct("text", *[c for c in docs.columns if c != "text"]).alias("row")))
+    texts = again.groupBy("key").agg(F.min("row").alias("row"))
+    own = fingerprints(texts.select(F.struct("key", F.col("row.doc_id").alias("id")).alias("doc_id"), "row.text"), shingle_words).select("doc_id.*", "bits")
+    first = write_table(own.join(groups, "bits").where("id = component_id").groupBy("root").agg(F.min("key").alias("key")), "repeated_texts")
+    return single.unionByName(texts.join(small_side(first, 32).select("key"), "key", "left_semi").select("row.*").select(*docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,13 @@ def test_groups_of_odd_rows(spark, odd_documents):
     assert simhash.simhash_groups(odd_documents.limit(0)).count() == 0
 
 
+def test_repeated_ids_are_judged_by_their_texts(spark):
+    a, b, c = ("one two three four five six", "seven eight nine ten eleven twelve", "red green blue white black grey")
+    rows = [(1, a), (5, a), (5, b), (5, c), (5, c), (7, b), (9, None), (9, None)]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (5, b), (5, c), (9, None)], key=str)
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "CELL_VECTORS", 40)
     monkeypatch.setattr(near_links, "CELL_ROWS", 60)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from regressa.llm.mixing import document_sizes, mix_documents, source_rates
-from regressa.llm.packing import cut, pack_documents, pack_pieces, token_ids
+from regressa.llm.packing import cut, pack_documents, pack_pieces, slow_encoder, token_ids
 from regressa.llm.shared import write_table
 
 
@@ -39,6 +39,12 @@ def test_ids_equal_the_tokenizer_file(text):
     assert token_ids(text).tolist() == [*TOKENIZER.encode(text, add_special_tokens=False).ids, 0]
 
 
+def test_long_runs_of_blanks():
+    ids = token_ids("a" + " " * 1_200_000 + "b\n")
+    assert ids[-1] == 0 and token_ids("a" + " " * 99_000 + "b").tolist() == [*slow_encoder().encode("a" + " " * 99_000 + "b", add_special_tokens=False).ids, 0]
+    assert slow_encoder().decode(ids[:-1].tolist()) == "a" + " " * 1_200_000 + "b\n"
+
+
 def test_packed_documents(spark, odd_documents):
     texts = [r["text"] or "" for r in odd_documents.collect()]
     rows = pack_documents(odd_documents, capacity=64, group_tokens=10_000).collect()

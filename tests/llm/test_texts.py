@@ -64,6 +64,9 @@ def test_redaction(spark, odd_documents):
     rows = {r["doc_id"]: r for r in personal_data.redact(docs).collect()}
     assert rows[1]["text"] == "mail <EMAIL> or <PHONE>, host <IP>!" and rows[1]["n_chars"] == len(rows[1]["text"])
     assert rows[2]["text"] is None and rows[3]["text"] == "nothing here"
+    numbered = spark.createDataFrame([(1, "to +14155550123@example.com or 4111111111111111@example.com.")], "doc_id long, text string")
+    assert personal_data.redact(numbered).first()["text"] == "to <EMAIL> or <EMAIL>."
+    assert personal_data.redact(numbered.limit(0)).count() == 0
     assert personal_data.redact(odd_documents).columns == odd_documents.columns
 
 
@@ -150,6 +153,15 @@ def test_domain_scores_see_the_order_of_words_and_every_script(spark):
         assert all(score[k] < min(score[5 + 5 * k + j] for j in range(5)) for k in range(5))
 
 
+def test_pipeline_stages_on_odd_rows_and_empty_tables(spark, sf0001, odd_documents):
+    """Rows with nulls, repeats, very long texts and further columns, and none at all, go through every stage."""
+    for docs in (odd_documents, odd_documents.limit(0)):
+        for name, stage in corpus_pipeline.STAGES:
+            out = stage(spark, docs, sf0001)
+            assert name == "packing" or out.columns == docs.columns, name
+            assert (out.count() == 0) == docs.isEmpty(), name
+
+
 def test_pipeline_stages(spark, sf0001):
     docs = before = read_table(spark, sf0001, "documents")
     for name, stage in corpus_pipeline.STAGES[:-1]:
