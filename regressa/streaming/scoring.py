@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regressa.functions import wide_solvers
 from regressa.operators.design import Design, design_moments
 from regressa.operators.preprocess import encode, fit_state, inverse_target
+from regressa.operators.saved_model import has_model, load_model, save_model
 from regressa.plans.survey_prep import train_forms
 from regressa.session import new_output_dir
 from regressa.sources.survey import ID_COL, conform, survey_schema
@@ -43,8 +44,12 @@ def score_feed(spark, folder, table_path, checkpoint, state, design, coef, table
     run_available(writer, checkpoint)
 
 
-def stream_cost_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    state, design, coef = frozen_model(spark, data_dir)
-    out = new_output_dir(spark, "stream_cost_scoring")
-    score_feed(spark, data_dir, f"{out}/table", f"{out}/checkpoint", state, design, coef)
+def stream_cost_scoring(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Predictions of all forms of the feed. Call again with the same ``run`` to resume with the model of the first call."""
+    out = new_output_dir(spark, "stream_cost_scoring", run)
+    if not has_model(spark, f"{out}/model"):
+        _, design, coef = frozen_model(spark, data_dir)
+        save_model(spark, f"{out}/model", design, coef)
+    design, coef = load_model(spark, f"{out}/model")
+    score_feed(spark, data_dir, f"{out}/table", f"{out}/checkpoint", design.state, design, coef)
     return spark.read.parquet(f"{out}/table")
