@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 from hypothesis import given, settings
@@ -118,20 +119,25 @@ def test_toxicity_learns_from_the_telling_part_of_long_words(spark):
 
 
 def _plain_scores(target, texts, d=0.5):
-    grams = lambda t: list(zip(["", *t], [*t, ""])) if t else []
+    """Scores by two word-pair models that are written out, after a check that the target's chances sum to one."""
+    held = [Counter(w for t in corpus for w in t) for corpus in (target, texts)]
+    grams = lambda t: list(pairwise(["", *(w if held[0][w] or held[1][w] >= domain_scores.LEAST else None for w in t), ""])) if t else []
     pairs = [Counter(g for t in corpus for g in grams(t)) for corpus in (target, texts)]
     words = [Counter(g[0] for g in p.elements()) for p in pairs]
-    kinds, size = Counter(g[0] for g in pairs[0]), [sum(w.values()) for w in words]
+    vocabulary = {"", None, *words[0], *words[1]}
+    def chance(b):
+        return (max(words[0][b] - d, 0) + d * len(words[0]) / len(vocabulary)) / words[0].total() if target else 1 / len(vocabulary)
     def aimed(a, b):
         if pairs[0][a, b]:
             return (pairs[0][a, b] - d) / words[0][a]
-        word = (words[0][b] - d) / size[0] if words[0][b] else d * len(words[0]) / size[0] * words[1][b] / size[1]
-        return word * (d * kinds[a] / words[0][a] if words[0][a] else 1)
+        after = [g[1] for g in pairs[0] if g[0] == a]
+        return chance(b) * (d * len(after) / words[0][a] / (1 - sum(map(chance, after))) if after else 1)
+    assert all(abs(sum(aimed(a, b) for b in vocabulary) - 1) < 1e-9 for a in vocabulary)
     return [sum(math.log((pairs[1][g] - d) / words[1][g[0]] / aimed(*g)) for g in grams(t)) / len(grams(t)) if t else None for t in texts]
 
 
 def test_domain_scores_equal_plain_models(spark):
-    texts, target = ["the cat sat", "a çat Sat on the cat on the cat", "", "zzz the", "the the mat on", "猫坐在垫子上", "狗坐在垫子上", "on the mat"], ["the cat", "on the mat on the", "猫坐在"]
+    texts, target = ["the cat sat", "a çat Sat on the cat on the cat", "", "zzz the", "the the mat on", "猫坐在垫子上", "狗坐在垫子上", "on the mat", "rug " * 6 + "door"], ["the cat", "on the mat on the", "猫坐在"]
     docs, aim = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame([(t,) for t in target], "text string")
     plain = lambda t: t.lower().split() if t.isascii() or " " in t else list(t)
     want = _plain_scores([plain(t) for t in target], [plain(t) for t in texts])
@@ -139,7 +145,16 @@ def test_domain_scores_equal_plain_models(spark):
         got = {r["doc_id"]: r["score"] for r in domain_scores.domain_scores(docs, aim, common=common).collect()}
         assert len(got) == len(texts) and all(got[k] is None if w is None else abs(got[k] - w) < 1e-9 for k, w in enumerate(want))
     assert domain_scores.domain_scores(docs.limit(0), aim.limit(0)).count() == 0
-    assert domain_scores.domain_scores(docs, aim.limit(0)).where("score is not null").count() == 7
+    assert domain_scores.domain_scores(docs, aim.limit(0)).where("score is not null").count() == 8
+
+
+def test_words_hash_alike_wherever_they_stand():
+    words = ["a", "ab", "ba", "x" * 700_000, "ab", "\u00e9t\u00e9", *(f"w{k}" for k in range(100_000)), "ba"]
+    text, got = domain_scores.text_words(["", " \n".join(words), "\t", "ab"])
+    assert len(got) == len(words) + 3 and set(text) == {1, 3}
+    one = {w: domain_scores.text_words([w])[1][1] for w in ("a", "ab", "ba", "x" * 700_000, "\u00e9t\u00e9", "w99999")}
+    assert all(got[1 + words.index(w)] == h for w, h in one.items()) and got[-1] == one["ab"] and got[len(words)] == one["ba"]
+    assert len(set(got)) == len(set(words)) + 1
 
 
 def test_domain_scores_see_the_order_of_words_and_every_script(spark):
