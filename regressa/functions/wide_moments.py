@@ -38,6 +38,17 @@ class Cells:
             self.local = [pdf[c].to_numpy() for c in ("g", "i", "j", "value")]
         self._matrix = lru_cache(maxsize=32)(self._rows)
 
+    def __getstate__(self) -> tuple:
+        """Sums that the driver keeps can be sent to tasks; a stored table can't."""
+        if self.local is None:
+            raise TypeError("these sums are a Spark table, which tasks can't read")
+        return self.width, self.local
+
+    def __setstate__(self, state: tuple) -> None:
+        self.table = None
+        self.width, self.local = state
+        self._matrix = lru_cache(maxsize=32)(self._rows)
+
     def groups(self) -> list[int]:
         """The groups that have rows."""
         if self.local is not None:

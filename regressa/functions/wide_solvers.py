@@ -11,6 +11,8 @@ from collections.abc import Callable
 
 import numpy as np
 
+from regressa.functions import solvers
+from regressa.functions.shipping import ship_by_value
 from regressa.functions.solvers import coordinate_descent
 from regressa.functions.wide_moments import WideMoments
 
@@ -124,3 +126,16 @@ def inverse_diagonal(m: WideMoments, dense_width: int = DENSE_WIDTH) -> tuple[np
         rank += seen[at, at - start].sum()
         out[at] = np.sum(seen * conjugate_gradients(m.raw_times, seen, m.raw_diagonal[:, None]), axis=0)
     return out, int(round(rank))
+
+
+def slope_tests(m: WideMoments) -> np.ndarray:
+    """The degrees of freedom that least squares leaves, then the t statistic of each slope (NaN without a standard error)."""
+    coef = least_squares(m)
+    inverse, rank = inverse_diagonal(m)
+    dof = max(m.n - rank, 1)
+    se = np.sqrt(np.clip(inverse * m.rss(coef) / dof, 0.0, None))
+    return np.append(dof, np.where(se > 0, coef / np.where(se > 0, se, 1.0), np.nan)[1:])
+
+
+ship_by_value(__name__)
+ship_by_value(solvers.__name__)

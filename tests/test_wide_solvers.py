@@ -1,10 +1,13 @@
 """Fits from products with the cross-product matrix against dense ones."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from regressa.functions import wide_solvers
+from regressa.functions.fit_tasks import solve_all
 from regressa.functions.wide_moments import Cells, WideMoments
 
 
@@ -63,3 +66,23 @@ def test_inverse_by_blocks_equals_the_dense_one(spark, rows):
     for dense_width in (2000, 0):
         got, rank = wide_solvers.inverse_diagonal(wide_moments(spark, x, y), dense_width)
         assert np.allclose(got, want, rtol=1e-5) and rank == design.shape[1] - 1
+
+
+@pytest.mark.parametrize("local_cells", [None, 0])
+def test_fits_as_tasks_equal_single_ones(spark, rows, local_cells):
+    m = wide_moments(spark, *rows, local_cells)
+    fits = [(m, partial(wide_solvers.ridge, penalties=[1.0, 5.0])), (m, partial(wide_solvers.ridge, penalties=[])),
+            (m.subset([0, 3]), wide_solvers.least_squares)]
+    got = solve_all(spark, fits)
+    assert [g.shape for g in got] == [(2, 1 + m.width), (0, 1 + m.width), (1, 3)]
+    assert np.allclose(got[0], wide_solvers.ridge(m, [1.0, 5.0])) and np.allclose(got[2][0], wide_solvers.least_squares(m.subset([0, 3])))
+    assert solve_all(spark, []) == []
+
+
+def test_slope_tests(spark, rows):
+    x, y = rows[0][:, :6], rows[1]
+    design = np.column_stack([np.ones(len(x)), x])
+    coef = np.linalg.lstsq(design, y, rcond=None)[0]
+    dof = len(y) - 7
+    se = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * ((y - design @ coef) ** 2).sum() / dof)
+    assert np.allclose(wide_solvers.slope_tests(wide_moments(spark, x, y)), [dof, *(coef / se)[1:]], rtol=1e-7)
