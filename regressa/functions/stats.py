@@ -52,6 +52,13 @@ def f_upper_p(f, d1, d2) -> Column:
     return F.when(f.isNull() | (d1 <= 0) | (d2 <= 0) | F.isnan(f), F.lit(None).cast("double")).otherwise(p)
 
 
+def chi_squared_upper_p(x, dof) -> Column:
+    """P(X >= x) for the chi-squared distribution with ``dof`` degrees of freedom."""
+    x = _d(x)
+    p = _call(_GAMMA, "regularizedGammaQ", F.lit(dof / 2.0), F.greatest(x, F.lit(0.0)) / 2.0)
+    return F.when(x.isNotNull() & ~F.isnan(x), p)
+
+
 # Rational approximations of the normal quantile (Wichura's algorithm AS 241), numerator and denominator,
 # lowest power first: for the middle, for the tails, and for the far tails.
 _MIDDLE = ([3.3871328727963666080e0, 1.3314166789178437745e2, 1.9715909503065514427e3, 1.3731693765509461125e4,

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from regressa.functions import solvers
 from regressa.functions.moments import Moments, moments
 from regressa.functions.solvers import LinearSolution
-from regressa.functions.stats import f_upper_p, t_two_sided_p, with_t_quantile
+from regressa.functions.stats import chi_squared_upper_p, f_upper_p, t_two_sided_p, with_t_quantile
 
 
 def fit_moments(df: DataFrame, xs, y, group_col: str | None = None):
@@ -118,3 +118,73 @@ def variance_inflation(m: Moments, names) -> list:
         found.append((x, float("inf") if r2 >= 1 - 1e-12 else 1.0 / (1.0 - r2)))
     top = max((v for _, v in found if v == v), default=float("nan"))
     return [(x, float(v), bool(v > 10), bool(5 < v <= 10), float(top)) for x, v in found]
+
+
+def leverage_expr(m: Moments, xs) -> Column:
+    """Diagonal of the hat matrix of a fit on ``xs``, intercept included, from the moments of its rows."""
+    at = [m.index(x) for x in xs]
+    inverse = np.linalg.inv(m.cross[np.ix_(at, at)])
+    centred = [F.col(x) - F.lit(float(m.mean[i])) for x, i in zip(xs, at)]
+    h = F.lit(1.0 / m.n)
+    for i, a in enumerate(centred):
+        for j, b in enumerate(centred[:i + 1]):
+            h = h + a * b * F.lit(float(inverse[i, j]) * (1 if i == j else 2))
+    return h
+
+
+def outlying_rows(df: DataFrame, xs, y: str, level: float = 0.05) -> DataFrame:
+    """``df`` with the least-squares fit of ``y`` on ``xs`` and a test of each row against the fit of all others.
+
+    Adds ``fitted``, ``residual``, ``leverage``, ``deleted_t`` and ``outlier``. ``outlier`` holds ``level`` for the
+    whole table (Bonferroni). ``deleted_t`` is null for a row that alone determines a coefficient, and where
+    the others fit exactly. Without a unique fit, or a degree of freedom beyond it, no row is returned.
+    Values must be present and finite. ``df`` is read three times, so store it before.
+    """
+    xs = list(xs)
+    m = fit_moments(df, xs, y)
+    sol = solvers.ols(m, xs, y)
+    dof = m.n - len(xs) - 2
+    if not sol.success or sol.xtx_inv is None or dof <= 0:
+        none = F.lit(None).cast("double")
+        return df.select("*", *[none.alias(c) for c in ("fitted", "residual", "leverage", "deleted_t")], F.lit(False).alias("outlier")).limit(0)
+    fitted = df.withColumn("fitted", linear_score(sol.coef, xs)).withColumn("residual", F.col(y) - F.col("fitted"))
+    rss = fitted.agg(F.sum(F.col("residual") ** 2)).first()[0]
+    rest = 1 - F.col("leverage")
+    others = (F.lit(float(rss)) - F.col("residual") ** 2 / rest) / dof
+    deleted = F.when((rest > 1e-10) & (others > 1e-12 * rss / m.n), F.col("residual") / F.sqrt(others * rest))
+    tested = fitted.withColumn("leverage", leverage_expr(m, xs)).withColumn("deleted_t", deleted)
+    return tested.withColumn("outlier", F.coalesce(t_two_sided_p("deleted_t", F.lit(int(dof))) < level / m.n, F.lit(False)))
+
+
+def clustered_inference(df: DataFrame, xs, y: str, cluster: str) -> DataFrame:
+    """Standard errors that hold when rows of one ``cluster`` are alike and the error variance is unequal.
+
+    One row per term, with the usual error beside the clustered one and a Breusch-Pagan test of equal variance.
+    Clusters are summed up before they meet, so one may hold any share of the rows. Without a unique fit, or
+    with one cluster only, no row is returned. ``df`` is read three times, so store it before.
+    """
+    schema = "term string, coefficient double, std_error double, clustered_error double, n_clusters long, bp_stat double"
+    xs, spark = list(xs), df.sparkSession
+    sol = ols_fit(df, xs, y)
+    terms = len(xs) + 1
+    rows = []
+    if sol.success and sol.xtx_inv is not None and sol.n > terms:
+        e = F.col(y) - linear_score(sol.coef, xs)
+        scores = df.groupBy(cluster).agg(*[F.sum(e * x).alias(f"u{i}") for i, x in enumerate([F.lit(1.0), *map(F.col, xs)])])
+        pairs = [(i, j) for i in range(terms) for j in range(i + 1)]
+        sums = scores.agg(F.count("*"), *[F.sum(F.col(f"u{i}") * F.col(f"u{j}")) for i, j in pairs]).first()
+        g, middle = sums[0], np.zeros((terms, terms))
+        for (i, j), value in zip(pairs, sums[1:]):
+            middle[i, j] = middle[j, i] = value
+        if g > 1:
+            spread = sol.xtx_inv @ middle @ sol.xtx_inv * (g / (g - 1) * (sol.n - 1) / (sol.n - terms))
+            squares = df.withColumn("_squared", e * e)
+            m = fit_moments(squares, xs, "_squared")
+            total = float(m.cross[-1, -1])
+            bp = sol.n * (1 - solvers.ols(m, xs, "_squared").rss / total) if total > 0 else 0.0
+            error = lambda matrix, i: float(np.sqrt(max(matrix[i, i], 0.0)))
+            rows = [(t, float(sol.coef[i]), error(sol.sigma2 * sol.xtx_inv, i), error(spread, i), int(g), float(bp)) for i, t in enumerate(["intercept", *xs])]
+    out = spark.createDataFrame(rows, schema)
+    t = F.when(F.col("clustered_error") > 0, F.col("coefficient") / F.col("clustered_error"))
+    return out.select("term", "coefficient", "std_error", "clustered_error", t_two_sided_p(t, F.col("n_clusters") - 1).alias("p_value"), "n_clusters",
+                      "bp_stat", chi_squared_upper_p("bp_stat", len(xs)).alias("bp_p_value"))

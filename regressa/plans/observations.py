@@ -257,25 +257,13 @@ def _residuals(spark, data_dir):
     return res.withColumn("residual", F.col(Y) - F.col("fitted")), sol
 
 
-def _leverage(m, sol):
-    """Diagonal of the hat matrix, h_i = 1/n + (x_i - mean)' C^-1 (x_i - mean), as a column."""
-    cinv = sol.xtx_inv[1:, 1:]
-    mx = m.mean[: len(XS)]
-    dev = [F.col(x) - F.lit(float(mx[i])) for i, x in enumerate(XS)]
-    h = F.lit(1.0 / m.n)
-    for i in range(len(XS)):
-        for j in range(len(XS)):
-            h = h + F.lit(float(cinv[i, j])) * dev[i] * dev[j]
-    return h
-
-
 def leverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each observation's predictors pull the fit towards it."""
     df = _usable(spark, data_dir)
     m, sol = _fit_all(spark, data_dir)
     if not sol.success:
         raise RuntimeError(f"least-squares fit failed: {sol.message}")
-    return df.select(ID_COL, _leverage(m, sol).alias("leverage"))
+    return df.select(ID_COL, linear.leverage_expr(m, XS).alias("leverage"))
 
 
 def _std_residuals(spark, data_dir):
@@ -297,7 +285,7 @@ def residual_leverage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     res, _ = _std_residuals(spark, data_dir)
     h, k = F.col("leverage"), len(XS) + 1
     cook = F.when((h < 1) & F.lit(sol.sigma2 > 0), F.col("residual") ** 2 * h / (F.lit(k * float(sol.sigma2)) * (1 - h) ** 2))
-    return res.withColumn("leverage", _leverage(m, sol)).select(
+    return res.withColumn("leverage", linear.leverage_expr(m, XS)).select(
         ID_COL, "leverage", "std_residual", cook.alias("cooks_distance"),
         ((h > 2 * k / m.n) & (F.abs("std_residual") > 3)).alias("high_influence"))
 

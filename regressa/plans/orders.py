@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from regressa.functions import solvers
 from regressa.functions.moments import moments
-from regressa.session import read_table
+from regressa.operators import linear
+from regressa.session import read_table, shared_dir
 
 TERMS = ["intercept", "log1p_n_lines", "avg_disc"]
 
@@ -63,3 +64,29 @@ def order_revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         coef = float(sol.coef[i])
         rows.append((t, coef, se, coef / se if se != 0 else None))
     return spark.createDataFrame(rows, "term string, coefficient double, std_error double, t_stat double")
+
+
+def _stored_design(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``o_orderkey``, the terms of the regression and ``log_revenue`` of each order, written once for all passes."""
+    shared_dir(spark)
+    obs = order_observations(read_table(spark, data_dir, "orders"), read_table(spark, data_dir, "lineitem"))
+    return obs.select(F.col("id").alias("o_orderkey"), F.log1p("n_lines").alias("log1p_n_lines"), "avg_disc",
+                      F.log1p("revenue").alias("log_revenue")).checkpoint()
+
+
+def order_revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose revenue is out of line with their size and discount, judged by a fit of all other orders."""
+    tested = linear.outlying_rows(_stored_design(spark, data_dir), TERMS[1:], "log_revenue")
+    return tested.select("o_orderkey", "fitted", "residual", "leverage", "deleted_t", "outlier")
+
+
+def revenue_robust_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard errors of the order revenue regression that allow for orders of one customer being alike.
+
+    An order without a customer stands for itself.
+    """
+    customers = read_table(spark, data_dir, "orders").groupBy("o_orderkey").agg(F.min("o_custkey").alias("customer"))
+    known = F.col("customer").isNotNull()
+    design = _stored_design(spark, data_dir).join(customers, "o_orderkey").withColumn(
+        "cluster", F.struct(known.alias("known"), F.when(known, F.col("customer")).otherwise(F.col("o_orderkey")).alias("key"))).checkpoint()
+    return linear.clustered_inference(design, TERMS[1:], "log_revenue", "cluster")

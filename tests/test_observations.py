@@ -1,5 +1,9 @@
 """Jobs on the numeric observation table against NumPy on the same usable rows."""
 
+import math
+from itertools import combinations_with_replacement
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -151,3 +155,104 @@ def test_residual_leverage_table(spark, sf001, usable, reference):
     assert np.allclose(got.std_residual, r / r.std(ddof=1), atol=1e-7)
     assert np.allclose(got.cooks_distance, r**2 * h / (6 * rss / (len(y) - 6) * (1 - h) ** 2), rtol=1e-5, atol=1e-12)
     assert (got.high_influence.to_numpy() == ((h > 12 / len(y)) & (abs(r / r.std(ddof=1)) > 3))).all()
+
+
+@pytest.fixture(scope="module")
+def folds(spark, sf001, usable):
+    return O.kfold_assign(spark, sf001).toPandas().set_index("obs_id").fold.loc[usable.obs_id].to_numpy()
+
+
+def _ridge(x, y, penalty):
+    xc = x[:, 1:] - x[:, 1:].mean(0)
+    slopes = np.linalg.solve(xc.T @ xc + penalty * np.eye(xc.shape[1]), xc.T @ (y - y.mean()))
+    return np.append(y.mean() - x[:, 1:].mean(0) @ slopes, slopes)
+
+
+def _over_folds(x, y, folds, fit, score, k=5):
+    return [score(y[folds == f], x[folds == f] @ fit(x[folds != f], y[folds != f])) for f in range(k)]
+
+
+def _r2(y, p):
+    return 1 - ((y - p) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+
+
+def _rmse(y, p):
+    return np.sqrt(((y - p) ** 2).mean())
+
+
+def _lstsq(x, y):
+    return np.linalg.lstsq(x, y, rcond=None)[0]
+
+
+def test_selected_terms_are_refitted(spark, sf001, reference):
+    x, y, beta, rss = reference
+    t = beta / np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * rss / (len(y) - 6))
+    p = np.array([math.erfc(abs(v) / math.sqrt(2)) for v in t])  # the normal tail, near enough for this many rows
+    keep = [0, *[j for j in range(1, 6) if p[j] < 0.05]]
+    got = O.ols_select(spark, sf001).toPandas().set_index("term").loc[["intercept", *XS]]
+    assert np.allclose(got.p_full[1:], p[1:], atol=1e-4) and got.selected.to_numpy().nonzero()[0].tolist() == keep
+    assert np.allclose(got.coefficient.to_numpy()[keep], _lstsq(x[:, keep], y), rtol=1e-8) and (got.coefficient[~got.selected] == 0).all()
+
+
+def test_residual_normality_and_trend(spark, sf001, reference):
+    x, y, beta, _ = reference
+    r = y - x @ beta
+    n, z = len(r), (r - r.mean()) / r.std()
+    normal = [NormalDist().inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)]
+    got = O.residual_normality(spark, sf001).toPandas().iloc[0]
+    jb = n / 6 * ((z**3).mean() ** 2 + ((z**4).mean() - 3) ** 2 / 4)
+    assert np.isclose(got.w_prime, np.corrcoef(np.sort(r), normal)[0, 1] ** 2, rtol=1e-7) and np.isclose(got.jb, jb, rtol=1e-6)
+    assert np.isclose(got.p_value, np.exp(-jb / 2)) and got.normal == (got.p_value > 0.05)
+    trend = O.residual_trend(spark, sf001).toPandas().set_index("model")
+    fitted = x @ _ridge(x, y, 10.0)
+    assert np.allclose(trend.loc["ridge", ["slope", "intercept"]].astype(float), np.polyfit(fitted, y - fitted, 1), atol=1e-8)
+    assert np.allclose(trend.loc["ols", ["slope", "intercept"]].astype(float), 0, atol=1e-8)
+
+
+def test_metrics_per_segment(spark, sf001, usable, reference):
+    x, y, beta, _ = reference
+    got = O.regression_metrics(spark, sf001).toPandas().set_index("segment")
+    for segment, part in usable.groupby("segment"):
+        p = (x @ beta)[part.index]
+        e, found = part.y - p, got.loc[segment]
+        assert found.n == len(part) and np.allclose([found.mse, found.rmse, found.mae, found.r2], [(e**2).mean(), _rmse(part.y, p), abs(e).mean(), _r2(part.y, p)])
+
+
+def test_tuning_and_selection_on_shared_folds(spark, sf001, reference, folds):
+    x, y, _, _ = reference
+    got = O.grid_search(spark, sf001).toPandas().sort_values("candidate_id")
+    means = [np.mean(_over_folds(x, y, folds, lambda a, b, lam=lam: _ridge(a, b, lam), _r2)) for lam in got.alpha]
+    assert np.allclose(got.mean_r2, means, rtol=1e-9) and got.best.sum() == 1 and got.mean_r2[got.best].iloc[0] == got.mean_r2.max()
+    fits = {"ols": _lstsq, "ridge_0.1": lambda a, b: _ridge(a, b, 0.1), "ridge_1.0": lambda a, b: _ridge(a, b, 1.0)}
+    models = O.model_selection(spark, sf001).toPandas().set_index("model")
+    for name, fit in fits.items():
+        errors = _over_folds(x, y, folds, fit, _rmse)
+        assert np.allclose(models.loc[name, ["mean_rmse", "std_rmse"]].astype(float), [np.mean(errors), np.std(errors, ddof=1)], rtol=1e-8)
+    assert models.mean_rmse.idxmin() == models.index[models.selected][0] and sorted(models["rank"]) == [1, 2, 3]
+
+
+def test_given_folds(spark, sf001, usable, reference):
+    x, y, _, _ = reference
+    plan = pd.read_parquet(f"{sf001}/fold_plan.parquet").groupby("obs_id").fold.agg(["size", "min"])
+    fold = usable.obs_id.map(plan[plan["size"] == 1]["min"]).to_numpy()
+    placed = ~np.isnan(fold)
+    got = O.explicit_fold_cv(spark, sf001).toPandas().sort_values("fold")
+    assert (got.n_left_out == (~placed).sum()).all() and got.n_test.tolist() == [(fold == k).sum() for k in range(5)]
+    assert np.allclose(got.test_rmse, _over_folds(x[placed], y[placed], fold[placed], _lstsq, _rmse), rtol=1e-8)
+
+
+def test_polynomial_jobs(spark, sf001, usable, reference, folds):
+    x, y, _, _ = reference
+    products = lambda degree: np.column_stack([np.ones(len(x)), *[np.prod(x[:, 1:][:, list(c)], axis=1) for d in range(1, degree + 1)
+                                                                  for c in combinations_with_replacement(range(5), d)]])
+    long = O.polynomial_features(spark, sf001).where(f"obs_id in ({usable.obs_id[0]}, {usable.obs_id[9]})").toPandas().sort_values(["obs_id", "position"])
+    assert np.allclose(long.value.to_numpy().reshape(2, 20), products(2)[[0, 9], 1:])
+    got = O.polynomial_degree_select(spark, sf001).toPandas().set_index("degree")
+    for degree in (2, 3):
+        assert np.isclose(got.cv_r2_mean[degree], np.mean(_over_folds(products(degree), y, folds, _lstsq, _r2)), rtol=1e-6)
+    assert got.cv_r2_mean.idxmax() == got.index[got.chosen][0]
+    fit = O.polynomial_regression(spark, sf001).toPandas()
+    b, alpha, ratio, design = fit.coefficient.to_numpy(), fit.alpha[0], fit.l1_ratio[0], products(2)
+    gradient = (design - design.mean(0))[:, 1:].T @ (y - design @ b) - len(y) * alpha * (1 - ratio) * b[1:]
+    bound, used = len(y) * alpha * ratio, b[1:] != 0
+    assert np.allclose(gradient[used], np.sign(b[1:][used]) * bound, rtol=1e-3, atol=1e-4 * len(y)) and (abs(gradient[~used]) <= bound * (1 + 1e-6)).all()
