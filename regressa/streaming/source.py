@@ -1,7 +1,7 @@
 """Streaming sources and restartable runs.
 
-A feed is a folder that receives Parquet files; a job reads the files matching
-one table name with a declared schema and processes everything available, keeping
+A feed is a folder that receives Parquet files, or folders of them; a job reads those
+matching one table name with a declared schema and processes everything available, keeping
 its progress in a checkpoint folder so a restart continues where it stopped.
 """
 
@@ -12,10 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None):

@@ -104,3 +104,14 @@ def test_stream_moments_equal_batch_fit(spark, sf0001, scratch):
     batch = observations.ols_fit(spark, sf0001).toPandas()
     assert int(got.n[0]) == int(batch.n[0])
     assert np.allclose(got.coefficient, batch.coefficient, rtol=1e-9)
+
+
+def test_feed_of_a_table_in_many_files(spark, sf0001, scratch):
+    """A table may be a folder of part files, as Spark writes it."""
+    spark.read.parquet(f"{sf0001}/tour_train.parquet").repartition(3).write.parquet(os.path.join(scratch, "tour_train.parquet"))
+    spark.read.parquet(f"{sf0001}/design_points.parquet").repartition(3).write.parquet(os.path.join(scratch, "design_points.parquet"))
+    assert feed.survey_feed_ingest(spark, scratch).count() == spark.read.parquet(f"{sf0001}/tour_train.parquet").select("ID").distinct().count()
+    got, whole = (stream_missing.stream_missing_report(spark, folder).toPandas().sort_values(["day", "column"]) for folder in (scratch, sf0001))
+    assert len(got) and got.to_numpy().tolist() == whole.to_numpy().tolist()
+    fit = stream_moments.stream_moments_ols(spark, scratch).toPandas()
+    assert np.allclose(fit.coefficient, observations.ols_fit(spark, sf0001).toPandas().coefficient, rtol=1e-9)
