@@ -1,5 +1,6 @@
 """Fits from products with the cross-product matrix against dense ones."""
 
+import time
 from functools import partial
 
 import numpy as np
@@ -59,15 +60,41 @@ def test_elastic_net_is_optimal_for_every_feature(spark, rows, monkeypatch):
         assert (l1 < 1e9) == bool(np.any(b))
 
 
-def test_inverse_by_blocks_equals_the_dense_one(spark, rows):
+def test_inverse_by_blocks_equals_the_dense_one(spark, rows, monkeypatch):
     x, y = rows
     design = np.column_stack([np.ones(len(x)), x])
     want = np.diag(np.linalg.pinv(design.T @ design))
-    for dense_width in (2000, 0):
+    for dense_width, left in ((2000, 6000), (0, 6000), (0, 1)):
+        monkeypatch.setattr(wide_solvers, "MOST_LEFT", left)
         got, rank = wide_solvers.inverse_diagonal(wide_moments(spark, x, y), dense_width)
         assert np.allclose(got, want, rtol=1e-5) and rank == design.shape[1] - 1
 
 
+def test_elimination_of_features_that_never_meet(spark, rows):
+    x, y = rows
+    design, m = np.column_stack([np.ones(len(x)), x]), wide_moments(spark, x, y)
+    assert len(wide_solvers.Elimination(m).apart) >= 14
+    assert np.allclose(wide_solvers.least_squares(m, 0), np.linalg.lstsq(design, y, rcond=None)[0], atol=1e-9)
+    assert np.allclose(wide_solvers.ridge(m, [0.0, 0.5, 40.0, -1.0], 0), wide_solvers.ridge(m, [0.0, 0.5, 40.0, -1.0]), atol=1e-8, equal_nan=True)
+
+
+def test_a_question_with_thousands_of_answers(spark):
+    """Most answers are given once or twice, as free text is; the fit must not take a pass for each."""
+    rng = np.random.default_rng(3)
+    n, rare = 9000, 4000
+    a, b = rng.integers(0, rare, n), rng.integers(0, 6, n)
+    y = rng.standard_normal(n) + b
+    at = np.column_stack([np.zeros(n, int), 1 + a, 1 + rare + b, np.full(n, rare + 7)])
+    value = np.column_stack([np.ones((n, 3)), y])
+    i, j = np.triu_indices(4)
+    sums = pd.DataFrame({"g": 0, "i": at[:, i].ravel(), "j": at[:, j].ravel(), "value": (value[:, i] * value[:, j]).ravel()})
+    m = WideMoments(Cells(spark.createDataFrame(sums.groupby(["g", "i", "j"], as_index=False).sum()), rare + 8), [0])
+    started = time.process_time()
+    tests = wide_solvers.slope_tests(m)
+    assert time.process_time() - started < 30
+    assert tests[0] == n - len(np.unique(a)) - 5
+
+
 @pytest.mark.parametrize("local_cells", [None, 0])
 def test_fits_as_tasks_equal_single_ones(spark, rows, local_cells):
     m = wide_moments(spark, *rows, local_cells)
