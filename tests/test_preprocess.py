@@ -140,3 +140,23 @@ def test_groups_of_moments_add_up(spark):
     alone = design_moments(frame.where("fold != 1"), Design(st))[None]
     assert merge_all(by_fold.values()).n == whole.n == 300 and rest.n == alone.n == 200
     assert np.allclose(rest.times(np.eye(rest.width)), alone.times(np.eye(rest.width)), atol=1e-8) and np.allclose(rest.mean, alone.mean)
+
+
+def test_long_answers_and_long_coefficient_lists(spark, monkeypatch):
+    """Long free text is found by its digest, and predictions agree however the coefficients travel."""
+    from regressa.operators import design as wide
+    from regressa.operators.preprocess import encode, fit_state
+
+    texts = ["short", *[f"{k:02d} " + "made up for the test " * 9 for k in range(80)]]
+    forms = spark.createDataFrame([(str(k), text, 1.0) for k, text in enumerate(texts)], "ID string, answer string, total_cost double")
+    state = fit_state(forms, numeric=[], categorical=["answer"])
+    design = wide.Design(state)
+    asked = forms.unionByName(spark.createDataFrame([("new", texts[1] + "!", 1.0)], forms.schema))
+    frame = design.frame(encode(asked, state, keep=("ID",)), keep=("ID",))
+    assert {r["ID"]: r["c0"] for r in frame.collect()} == {str(k): sorted(texts).index(t) for k, t in enumerate(texts)} | {"new": -1}
+    coef = [0.5, *range(1, 81)]
+    want = {r[0]: r[1] for r in frame.select("ID", design.linear_expr(coef)).collect()}
+    monkeypatch.setattr(wide, "CONSTANTS", 10)
+    scored = frame.select("ID", design.linear_expr(coef).alias("p"))
+    assert {r[0]: r[1] for r in scored.collect()} == want
+    assert "80.0" not in scored._jdf.queryExecution().toString()
