@@ -12,12 +12,11 @@ from pyspark.sql import types as T
 from regressa.functions import solvers
 from regressa.functions.moments import moments
 from regressa.functions.ranking import DEFAULT_SEED, kfold
-from regressa.operators.preprocess import encode, fit_state
 from regressa.operators.validation import fold_moments, squared_error_from_moments, summarize
 from regressa.plans import observations, survey_models, survey_profile
 from regressa.plans.observations import monomials
-from regressa.plans.survey_prep import train_forms
-from regressa.sources.survey import CATEGORICAL_FEATURES, ID_COL, NUMERIC_FEATURES
+from regressa.session import stored
+from regressa.sources.survey import ID_COL, NUMERIC_FEATURES
 
 REPORT_SCHEMA = "section string, item string, metric string, value double"
 
@@ -89,25 +88,11 @@ def shap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _materialized(spark, _union(parts))
 
 
-def _label_coded(spark, data_dir):
-    forms = train_forms(spark, data_dir)
-    state = fit_state(forms, log_numeric=False, scale=False)
-    enc = encode(forms, state, keep=(ID_COL,))
-    feats = NUMERIC_FEATURES + [f"{c}_enc" for c in CATEGORICAL_FEATURES]
-    raw = enc.select(ID_COL, *[F.col(f"n{i}").alias(c) for i, c in enumerate(NUMERIC_FEATURES)],
-                     *[F.col(f"c{i}").cast("double").alias(f"{c}_enc") for i, c in enumerate(CATEGORICAL_FEATURES)], "z")
-    stats = raw.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(feats)],
-                    *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(feats)]).first()
-    scaled = raw.select(ID_COL, *[((F.col(c) - stats[f"m{i}"]) / (stats[f"s{i}"] or 1.0)).alias(c)
-                                  for i, c in enumerate(feats)], "z")
-    return scaled, feats
-
-
 def elasticnet_polynomial_study(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Label-coded design: degree choice on the numerics by CV R-squared, the large
     elastic-net grid, OLS against elastic-net coefficients, and residual trends."""
-    scaled, feats = _label_coded(spark, data_dir)
-    folded = kfold(scaled, ID_COL, k, DEFAULT_SEED, "fold").persist()
+    scaled, feats = survey_models.label_coded(spark, data_dir)
+    folded = stored(kfold(scaled.select(ID_COL, *NUMERIC_FEATURES, "z"), ID_COL, k, DEFAULT_SEED, "fold"))
     rows = []
     for degree in (2, 3):
         terms = monomials(NUMERIC_FEATURES, degree)
@@ -126,7 +111,6 @@ def elasticnet_polynomial_study(spark: SparkSession, data_dir: str, k: int = 5)
             r2.append(None if sse is None else 1 - sse / tss)
         mean, _, std = summarize(r2)
         rows += [("degree_select", f"degree={degree}", "cv_r2_mean", mean), ("degree_select", f"degree={degree}", "cv_r2_std", std)]
-    folded.unpersist()
     grid_result = survey_models.enet_grid_cv(spark, data_dir).collect()
     m = moments(scaled, feats + ["z"])
     ols = solvers.ols(m, feats, "z")
