@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from regressa.functions.ranking import exact_quantiles, fold_from_rank, hash_rank, kfold, row_hash, value_rank
+from regressa.functions.ranking import exact_quantiles, fold_from_rank, hash_parts, hash_rank, kfold, row_hash, value_rank
 from regressa.plans.survey_prep import sample_forms, split_forms
 
 
@@ -43,6 +43,23 @@ def test_hash_rank_is_a_permutation(spark):
     assert r.sort_values("rank").ID.tolist() == order
 
 
+@pytest.mark.parametrize("extras_first", [True, False])
+def test_folds_follow_the_ranks_without_moving_rows(spark, extras_first):
+    """Folds and splits compare each row with the few rows at the cuts; the rows themselves stay where they are."""
+    ids = _ids(spark, 503, 4).localCheckpoint()
+    folded = kfold(ids, "ID", 5, extras_first=extras_first)
+    ranked, n = hash_rank(ids, "ID")
+    exp = ranked.select("ID", fold_from_rank(F.col("rank"), n, 5, extras_first).alias("fold")).toPandas()
+    assert folded.toPandas().set_index("ID").fold.to_dict() == exp.set_index("ID").fold.to_dict()
+    assert "Exchange" not in _plan(folded) and "Exchange" not in _plan(split_forms(ids)[0])
+
+
+def test_parts_are_exact_where_an_id_repeats(spark):
+    repeated = spark.range(100).select((F.col("id") % 3).alias("ID")).repartition(3)
+    parts, n = hash_parts(repeated, "ID", lambda n: [n // 2, n])
+    assert n == 100 and sorted(parts.toPandas().part) == [0] * 50 + [1] * 50
+
+
 def test_value_rank_matches_sort_with_ties(spark):
     rng = np.random.default_rng(0)
     pdf = pd.DataFrame({"k": np.arange(2000), "v": np.round(rng.standard_normal(2000), 1)})
