@@ -5,8 +5,8 @@ import pandas as pd
 import pytest
 
 from regressa.operators import kernel as kr
-from regressa.operators.design import Design, score_many, spending_metrics
-from regressa.operators.preprocess import encode, fit_state
+from regressa.operators.design import Design, design_moments, score_many, spending_metrics
+from regressa.operators.preprocess import SurveyState, encode, fit_state
 from regressa.plans import survey_models, survey_prep
 
 
@@ -87,3 +87,20 @@ def test_nystroem_with_all_landmarks_is_exact_kernel_ridge(spark):
     assert np.allclose(k, kmm, atol=1e-12)
     dual = np.linalg.solve(k + alpha * np.eye(n), z)
     assert np.allclose(k @ w, k @ dual, atol=1e-6)
+
+
+def test_cross_products_match_the_dense_design(spark):
+    """Sums per group equal those of the dense design, also where a question has more levels than a batch has pairs."""
+    rng = np.random.default_rng(5)
+    n, sizes = 400, [3, 350, 300]
+    codes = np.column_stack([rng.integers(-1, size, n) for size in sizes])
+    pdf = pd.DataFrame({"g": rng.integers(0, 3, n), "d0": np.round(rng.standard_normal(n), 1), "z": rng.standard_normal(n), "cost": 1.0}
+                       | {f"c{i}": codes[:, i] for i in range(3)})
+    state = SurveyState(["x"], ["a", "b", "c"], {}, None, sizes, [0] * 3, {})
+    found = design_moments(spark.createDataFrame(pdf), Design(state), "g", shift=0.5)
+    design = np.hstack([np.ones((n, 1)), pdf[["d0"]]] + [(codes[:, [i]] == np.arange(1, size)).astype(float) for i, size in enumerate(sizes)])
+    for g in range(3):
+        x, z = design[pdf.g == g], pdf.z[pdf.g == g].to_numpy()
+        assert found[g].n == len(x)
+        assert np.allclose(found[g].raw_times(np.eye(x.shape[1])), x.T @ x, atol=1e-10)
+        assert np.allclose(found[g].raw_xy, x.T @ z, atol=1e-10)
