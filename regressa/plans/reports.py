@@ -111,7 +111,7 @@ def elasticnet_polynomial_study(spark: SparkSession, data_dir: str, k: int = 5)
             r2.append(None if sse is None else 1 - sse / tss)
         mean, _, std = summarize(r2)
         rows += [("degree_select", f"degree={degree}", "cv_r2_mean", mean), ("degree_select", f"degree={degree}", "cv_r2_std", std)]
-    grid_result = survey_models.enet_grid_cv(spark, data_dir).collect()
+    grid_result = survey_models.tuned_enet(scaled, feats, survey_models.grid(spark, data_dir, "script_elastic_net")).collect()
     m = moments(scaled, feats + ["z"])
     ols = solvers.ols(m, feats, "z")
     enet = {r["term"]: r["coefficient"] for r in grid_result}
