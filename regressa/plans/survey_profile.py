@@ -10,8 +10,9 @@ import logging
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regressa.functions.moments import moments
 from regressa.functions.ranking import exact_quantiles
@@ -46,13 +47,31 @@ def survey_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "dataset string, n_rows bigint, n_columns int, has_target boolean")
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 over all columns of a row: equal for equal rows, where null equals null, NaN equals NaN and 0 equals -0."""
+    def text(field):
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.TimestampType):
+            c = F.unix_micros(c)
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)
+        c = c.cast("string")
+        # with its length before it, no text can run into the next
+        return F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-"))
+
+    return F.unhex(F.sha2(F.concat(*[text(f) for f in df.schema]), 256))
+
+
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows repeating an earlier row on all columns; nothing is dropped."""
+    """Rows repeating an earlier row on all columns; nothing is dropped.
+
+    Rows are compared by a digest of all their columns, so long answers are neither held nor moved.
+    """
     out = []
     for dataset, name in (("train", "tour_train"), ("test", "tour_test")):
         raw = read_raw(spark, data_dir, name)
         a = raw.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        d = raw.distinct().count()
+        d = raw.select(row_digest(raw).alias("digest")).distinct().count()
         out.append((dataset, int(a), int(d), int(a - d)))
     return spark.createDataFrame(out, "dataset string, n_rows bigint, n_distinct bigint, n_duplicates bigint")
 

@@ -94,3 +94,15 @@ def test_shift_of_a_column_without_values(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None)], "a double, b double")
     got = profile.ks_shift(df, df, ["a", "b"]).set_index("feature")
     assert got.d["a"] == 0 and got.n1["b"] == 0 and got.d.isna()["b"]
+
+
+def test_row_digests_tell_rows_apart_as_distinct_does(spark):
+    """Rows are compared as 32 bytes each, however long their answers are."""
+    rows = spark.sql("""
+        SELECT * FROM VALUES ('ab', 'c', 0D, TIMESTAMP '2024-01-01 00:00:00.000001'), ('a', 'bc', 0D, TIMESTAMP '2024-01-01 00:00:00.000001'),
+            ('ab', 'c', -0D, TIMESTAMP '2024-01-01 00:00:00.000001'), ('ab', 'c', 0D, TIMESTAMP '2024-01-01 00:00:00.000002'),
+            (NULL, 'c', double('NaN'), NULL), (NULL, 'c', double('NaN'), NULL), ('', 'c', double('NaN'), NULL), ('-', 'c', NULL, NULL),
+            (NULL, 'c', NULL, NULL) AS t(a, b, x, at)""")
+    digests = rows.select(survey_profile.row_digest(rows).alias("digest"))
+    assert digests.distinct().count() == rows.distinct().count() == 7
+    assert {len(r["digest"]) for r in digests.collect()} == {32}
