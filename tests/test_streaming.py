@@ -115,3 +115,10 @@ def test_feed_of_a_table_in_many_files(spark, sf0001, scratch):
     assert len(got) and got.to_numpy().tolist() == whole.to_numpy().tolist()
     fit = stream_moments.stream_moments_ols(spark, scratch).toPandas()
     assert np.allclose(fit.coefficient, observations.ols_fit(spark, sf0001).toPandas().coefficient, rtol=1e-9)
+
+
+def test_scoring_feed_of_a_table_in_many_files(spark, sf0001, scratch):
+    for table in ("tour_train", "tour_test"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    got, whole = (df.toPandas().set_index("ID").sort_index() for df in (scoring.stream_cost_scoring(spark, scratch), survey_models.predict(spark, sf0001)))
+    assert len(got) and got.index.equals(whole.index) and np.allclose(got.log_prediction, whole.log_prediction, atol=1e-7)
