@@ -2,11 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from regressa.functions import wide_solvers
 from regressa.operators.design import Design, design_moments, merge_all
 from regressa.operators.preprocess import encode, fit_state, inverse_target
+from regressa.sources import survey
 
 NUM, CAT = ["nights"], ["purpose"]
 SCHEMA = "ID string, nights double, purpose string, total_cost double"
@@ -160,3 +162,21 @@ def test_long_answers_and_long_coefficient_lists(spark, monkeypatch):
     scored = frame.select("ID", design.linear_expr(coef).alias("p"))
     assert {r[0]: r[1] for r in scored.collect()} == want
     assert "80.0" not in scored._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("most", [survey.REPEATED_IDS, 0])
+def test_only_forms_whose_id_repeats_are_moved(spark, monkeypatch, most):
+    monkeypatch.setattr(survey, "REPEATED_IDS", most)
+    rows = [(f"tour_{k % 90}", float(k % 90)) for k in range(100)] + [(None, 5.0), (None, 5.0), ("tour_7", None), ("tour_x", None)]
+    moved = []
+    train = spark.createDataFrame(rows, "ID string, total_cost double")
+    drop = type(train).dropDuplicates
+
+    def counted(frame, columns):
+        moved.append(frame.count())
+        return drop(frame, columns)
+
+    monkeypatch.setattr(type(train), "dropDuplicates", counted)
+    found = survey.stored_training_forms(train, "ID", "total_cost").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(f"tour_{k}", float(k)) for k in range(90)] + [(None, 5.0)], key=str)
+    assert moved == [22 if most else 102]
