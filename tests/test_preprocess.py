@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regressa.functions import wide_solvers
+from regressa.operators import design
 from regressa.operators.design import Design, design_moments, merge_all
 from regressa.operators.preprocess import encode, fit_state, inverse_target
 from regressa.sources import survey
@@ -180,3 +181,17 @@ def test_only_forms_whose_id_repeats_are_moved(spark, monkeypatch, most):
     found = survey.stored_training_forms(train, "ID", "total_cost").collect()
     assert sorted(map(tuple, found), key=str) == sorted([(f"tour_{k}", float(k)) for k in range(90)] + [(None, 5.0)], key=str)
     assert moved == [22 if most else 102]
+
+
+def test_a_task_pairs_forms_with_few_long_answers(spark, monkeypatch):
+    monkeypatch.setattr(design, "NAME_BYTES", 20_000)
+    # answers made up for this test, 1,000 characters each
+    forms = spark.range(300).select(F.col("id").cast("string").alias("ID"), F.concat(F.col("id") % 100, F.repeat(F.lit("x"), 1000)).alias("story"),
+                                    F.col("id").cast("double").alias("days"), F.lit(1.0).alias("total_cost"))
+    state = fit_state(forms, ["days"], ["story"])
+    layout = Design(state)
+    rows = layout.values(layout.frame(encode(forms, state), keep=("ID",)), "ID").withColumn("task", F.spark_partition_id())
+    found = rows.groupBy("feature").agg(F.count("*").alias("n"), F.sum("value").alias("forms")).toPandas().set_index("feature")
+    assert len(found) == 100 and (found.n == 300).all() and (found.forms.drop("days") == 3).all()
+    names = rows.select("task", "feature").distinct().groupBy("task").agg(F.sum(F.octet_length("feature")).alias("bytes"))
+    assert names.agg(F.max("bytes")).first()[0] <= 2 * design.NAME_BYTES
