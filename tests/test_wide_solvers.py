@@ -1,6 +1,8 @@
 """Fits from products with the cross-product matrix against dense ones."""
 
+import gc
 import time
+import weakref
 from functools import partial
 
 import numpy as np
@@ -113,3 +115,15 @@ def test_slope_tests(spark, rows):
     dof = len(y) - 7
     se = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * ((y - design @ coef) ** 2).sum() / dof)
     assert np.allclose(wide_solvers.slope_tests(wide_moments(spark, x, y)), [dof, *(coef / se)[1:]], rtol=1e-7)
+
+
+def test_dropped_sums_free_their_memory_at_once(spark, rows):
+    moments = wide_moments(spark, *rows)
+    wide_solvers.ridge(moments, [10.0])
+    kept = weakref.ref(moments.cells)
+    gc.disable()
+    try:
+        del moments
+        assert kept() is None
+    finally:
+        gc.enable()
