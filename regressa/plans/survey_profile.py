@@ -27,6 +27,9 @@ from regressa.sources.survey import (
 
 log = logging.getLogger(__name__)
 
+#: Rows that one task compares to find repeated ones.
+COMPARED_ROWS = 100_000
+
 _NUMERIC = set(NUMERIC_FEATURES + [TARGET_COL])
 
 
@@ -62,6 +65,11 @@ def row_digest(df: DataFrame) -> Column:
     return F.unhex(F.sha2(F.concat(*[text(f) for f in df.schema]), 256))
 
 
+def without_repeats(df: DataFrame, column: str) -> DataFrame:
+    """One row for each value of a column. However large the table is, a task holds ``COMPARED_ROWS`` values or so."""
+    return df.repartition(1 + df.count() // COMPARED_ROWS, column).dropDuplicates([column])
+
+
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows repeating an earlier row on all columns; nothing is dropped.
 
@@ -71,7 +79,7 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     for dataset, name in (("train", "tour_train"), ("test", "tour_test")):
         raw = read_raw(spark, data_dir, name)
         a = raw.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        d = raw.select(row_digest(raw).alias("digest")).distinct().count()
+        d = without_repeats(raw.select(row_digest(raw).alias("digest")), "digest").count()
         out.append((dataset, int(a), int(d), int(a - d)))
     return spark.createDataFrame(out, "dataset string, n_rows bigint, n_distinct bigint, n_duplicates bigint")
 
@@ -221,7 +229,7 @@ def approx_distinct_levels(spark: SparkSession, data_dir: str, rsd: float = 0.01
 
 def survey_vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance inflation of the numeric features over the distinct forms that have them all."""
-    forms = read_train(spark, data_dir).dropDuplicates([ID_COL])
+    forms = without_repeats(read_train(spark, data_dir).select(ID_COL, *NUMERIC_FEATURES), ID_COL)
     m = moments(forms, NUMERIC_FEATURES, valid=all_finite(NUMERIC_FEATURES))
     log.info("%d forms without all numeric answers left out", m.left_out)
     return spark.createDataFrame([(x, int(m.n), *more) for x, *more in variance_inflation(m, NUMERIC_FEATURES)],

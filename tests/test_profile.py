@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from regressa.operators import profile
 from regressa.plans import observations, survey_prep, survey_profile
@@ -106,3 +107,10 @@ def test_row_digests_tell_rows_apart_as_distinct_does(spark):
     digests = rows.select(survey_profile.row_digest(rows).alias("digest"))
     assert digests.distinct().count() == rows.distinct().count() == 7
     assert {len(r["digest"]) for r in digests.collect()} == {32}
+
+
+def test_repeats_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(survey_profile, "COMPARED_ROWS", 100)
+    rows = spark.range(5000).selectExpr("CAST(id % 4000 AS STRING) AS ID")
+    kept = survey_profile.without_repeats(rows, "ID")
+    assert kept.count() == 4000 and kept.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
